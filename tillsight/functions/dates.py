@@ -19,17 +19,23 @@ US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 def parse_invoice_timestamp(text: Column) -> Column:
     """Text in either export layout as ``timestamp_ntz``; null when unreadable.
 
-    ISO text casts directly; US text takes its day from a date pattern and its
-    hour and minute from plain string splits. No step involves a time zone.
+    ISO text casts directly; US text, once its layout is confirmed, is cut
+    into its parts with plain string splits. No step involves a time zone.
     """
     t = F.trim(text)
     iso = t.try_cast("timestamp_ntz")
-    day = F.try_to_date(t, "M/d/yyyy H:mm")
+    date_part = F.substring_index(t, " ", 1)
     clock = F.substring_index(t, " ", -1)
+
+    def num(c: Column) -> Column:
+        return c.try_cast("int")
+
     us = F.try_make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        F.substring_index(clock, ":", 1).try_cast("int"),
-        F.substring_index(clock, ":", -1).try_cast("int"),
+        num(F.substring_index(date_part, "/", -1)),
+        num(F.substring_index(date_part, "/", 1)),
+        num(F.substring_index(F.substring_index(date_part, "/", 2), "/", -1)),
+        num(F.substring_index(clock, ":", 1)),
+        num(F.substring_index(clock, ":", -1)),
         F.lit(0),
     )
     return F.when(t.rlike(ISO_LAYOUT), iso).when(t.rlike(US_LAYOUT), us)

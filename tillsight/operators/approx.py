@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.rfm import with_recency
 from tillsight.operators.segments import segment_of
+from tillsight.session import checkpoint_dir
 
 DEFAULT_SAMPLE = 200_000
 
@@ -52,7 +53,8 @@ def sample_cut_keys(table: DataFrame, metric: str, ascending: bool, n: int, samp
 
 def approx_rfm_scores(metrics: DataFrame, sample_size: int = DEFAULT_SAMPLE, seed: int = 7) -> DataFrame:
     """customer_id, r_score, f_score, m_score and segment from sampled cut keys."""
-    table, n = with_recency(metrics)
+    checkpoint_dir(metrics.sparkSession)
+    table, n = with_recency(metrics.checkpoint(eager=True))
     scores = {}
     for metric, ascending in _METRICS:
         cuts = sample_cut_keys(table, metric, ascending, n, sample_size, seed)

@@ -44,7 +44,12 @@ def metric_orders(group_cols=()):
 
 
 def with_recency(metrics: DataFrame, group_cols=()) -> tuple[DataFrame, int]:
-    """Attach n and recency per data set; returns the table and the largest data set size."""
+    """Attach n and recency per data set; returns the table and the largest data set size.
+
+    Without groups, n and the snapshot come from one small aggregate and enter
+    the plan as literals. With groups they come from a per-group table joined
+    back, broadcast only when the number of groups is small enough.
+    """
     group_cols = list(group_cols)
     stats = metrics.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n_customers"),
@@ -54,8 +59,10 @@ def with_recency(metrics: DataFrame, group_cols=()) -> tuple[DataFrame, int]:
         largest = stats.agg(F.max("n_customers")).first()[0] or 0
         joined = join_small(metrics, stats, group_cols)
     else:
-        largest = metrics.count()
-        joined = metrics.crossJoin(F.broadcast(stats))
+        row = stats.first()
+        largest = row.n_customers
+        latest = F.lit(row._latest.isoformat(sep=" ") if row._latest else None).cast("timestamp_ntz")
+        joined = metrics.withColumn("n_customers", F.lit(largest).cast("bigint")).withColumn("_latest", latest)
     snapshot = F.col("_latest") + F.expr("INTERVAL 1 DAY")
     return (
         joined.withColumn("recency", elapsed_days(F.col("last_purchase"), snapshot).cast("bigint")).drop("_latest"),
@@ -65,14 +72,18 @@ def with_recency(metrics: DataFrame, group_cols=()) -> tuple[DataFrame, int]:
 
 def rank_customers(metrics: DataFrame, group_cols=(), use_window: bool | None = None,
                    small_limit: int = DEFAULT_SMALL_LIMIT) -> DataFrame:
-    """Metrics with recency, n_customers and the three unique ranks."""
+    """Metrics with recency, n_customers and the three unique ranks.
+
+    The customer metrics are checkpointed first: the purchase lines are scanned
+    once, and the size checks and ranking passes read the much smaller
+    customer table.
+    """
     group_cols = list(group_cols)
+    checkpoint_dir(metrics.sparkSession)
+    metrics = metrics.checkpoint(eager=True)
     table, largest = with_recency(metrics, group_cols)
     if use_window is None:
         use_window = largest <= small_limit
-    if not use_window:
-        checkpoint_dir(table.sparkSession)
-        table = table.checkpoint(eager=True)
     for rank_col, order in metric_orders().items():
         table = add_rank(table, order, rank_col, group_cols, use_window=use_window)
     return table
