@@ -130,16 +130,24 @@ def tag_lines(raw: DataFrame, date_column: str = "invoicedate", fail_on_error: b
 
 
 def kept_lines(tagged: DataFrame, passthrough=()) -> DataFrame:
-    """The kept lines of a tagged table as typed purchase lines."""
-    return tagged.filter(F.col("clean_tag") == KEPT).select(
+    """The kept lines of a tagged table as typed purchase lines.
+
+    Each line becomes an array of zero or one typed rows, which is exploded.
+    A plain filter on the tag would be copied below the parsing step by the
+    optimizer and run every rule a second time; a generated column cannot be,
+    so each line is parsed and checked exactly once.
+    """
+    row = F.struct(
         F.col("_customer_id").alias("customer_id"),
         F.col("invoice").cast("string").alias("invoice"),
         F.col("_invoice_date").alias("invoice_date"),
         F.col("_quantity").alias("quantity"),
         F.col("_price").alias("price"),
         (F.col("_quantity") * F.col("_price")).cast(REVENUE_TYPE).alias("revenue"),
-        *passthrough,
+        *[F.col(c) for c in passthrough],
     )
+    one = F.when(F.col("clean_tag") == KEPT, F.array(row))
+    return tagged.select(F.explode_outer(one).alias("_line")).filter(F.col("_line").isNotNull()).select("_line.*")
 
 
 def clean_transactions(raw: DataFrame, passthrough=None, fail_on_error: bool = True,
