@@ -41,9 +41,37 @@ def parse_invoice_timestamp(text: Column) -> Column:
     return F.when(t.rlike(ISO_LAYOUT), iso).when(t.rlike(US_LAYOUT), us)
 
 
+_DAY_MICROS = 86_400_000_000
+
+
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, read off its wall clock.
+
+    Built from the calendar day and the time-of-day fields, so no session time
+    zone (and no daylight-saving jump) enters the arithmetic.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(_DAY_MICROS)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end`` (not midnights crossed)."""
-    return F.timestamp_diff("DAY", start, end)
+    """Whole 24-hour periods from ``start`` to ``end`` (not midnights crossed), floored."""
+    return _floor_div(wall_clock_micros(end) - wall_clock_micros(start), _DAY_MICROS)
+
+
+def _floor_div(value: Column, divisor: int) -> Column:
+    """Division rounding toward negative infinity.
+
+    The numerator is first made an exact multiple of the divisor, so the
+    quotient is an exact integer for spans up to about 285 years.
+    """
+    quotient = (value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)
+    return quotient.cast("bigint")
 
 
 def month_start(ts: Column) -> Column:

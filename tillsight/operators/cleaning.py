@@ -180,13 +180,14 @@ RETAIL_PASSTHROUGH = ("stock_code", "description", "country", "extract_date")
 
 
 def clean_retail_lines(retail_lines: DataFrame, fail_on_error: bool = True,
-                       require_rows: bool = True) -> DataFrame:
+                       require_rows: bool = True, passthrough=RETAIL_PASSTHROUGH) -> DataFrame:
     """Typed purchase lines from the retail landing table.
 
-    Output: customer_id, invoice, invoice_date, quantity, price, revenue,
-    stock_code, description, country, extract_date.
+    Output: customer_id, invoice, invoice_date, quantity, price, revenue, then
+    the ``passthrough`` columns (by default stock_code, description, country,
+    extract_date).
     """
-    return clean_transactions(retail_as_export(retail_lines), passthrough=list(RETAIL_PASSTHROUGH),
+    return clean_transactions(retail_as_export(retail_lines), passthrough=list(passthrough),
                               fail_on_error=fail_on_error, require_rows=require_rows)
 
 

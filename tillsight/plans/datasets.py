@@ -21,7 +21,7 @@ from tillsight.sources.tables import read_grocery_transactions, read_subscriptio
 def dataset_transactions(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """Purchase lines of one data set: ``retail``, ``grocery`` or ``subscription``."""
     if dataset == "retail":
-        return clean_lines(spark, data_dir).select("customer_id", "invoice", "invoice_date", "revenue")
+        return clean_lines(spark, data_dir)
     if dataset == "grocery":
         return read_grocery_transactions(spark, data_dir)
     if dataset == "subscription":

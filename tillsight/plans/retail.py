@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import approx, cleaning, cohorts, funnel, history, reports, segments
 from tillsight.operators.metrics import as_reported_metrics, customer_metrics
 from tillsight.operators.rfm import rank_customers, reported, score_transactions
-from tillsight.sources.tables import read_retail_lines
+from tillsight.sources.tables import RETAIL_REQUIRED, read_retail_lines
 
 CLEAN_OUTPUT = ("customer_id", "invoice", "invoice_date", "quantity", "price", "revenue",
                 "stock_code", "description", "country", "extract_date")
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_retail_lines(read_retail_lines(spark, data_dir))
+    """Cleaned purchase lines with only the fields the analytics use."""
+    raw = read_retail_lines(spark, data_dir, RETAIL_REQUIRED)
+    return cleaning.clean_retail_lines(raw, passthrough=())
 
 
 def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_retail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed purchase lines: returns, adjustments, guest and non-positive lines removed."""
-    return clean_lines(spark, data_dir).select(*CLEAN_OUTPUT)
+    return cleaning.clean_retail_lines(read_retail_lines(spark, data_dir)).select(*CLEAN_OUTPUT)
 
 
 def write_clean_lines(spark: SparkSession, data_dir: str, out_path: str) -> None:

@@ -25,9 +25,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The web shop's sales export, one row per exported line, all fields as text."""
-    return read_table(spark, data_dir, "retail_lines").select(*RETAIL_COLUMNS)
+# The fields cleaning needs to type a purchase line.
+RETAIL_REQUIRED = ("invoice", "quantity", "invoice_date", "price", "customer_id")
+
+
+def read_retail_lines(spark: SparkSession, data_dir: str, columns=RETAIL_COLUMNS) -> DataFrame:
+    """The web shop's sales export, one row per exported line, all fields as text.
+
+    Jobs that only score or count pass ``RETAIL_REQUIRED`` so the scan skips
+    the product text and other fields they do not use.
+    """
+    return read_table(spark, data_dir, "retail_lines").select(*columns)
 
 
 def feed_transactions(feed: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _clean(batch: DataFrame) -> DataFrame:
-    return kept_lines(tag_lines(retail_as_export(batch)), passthrough=list(RETAIL_PASSTHROUGH))
+    """Kept lines with only the typed purchase fields; lines the batch job would fail on are left out."""
+    return kept_lines(tag_lines(retail_as_export(batch)))
 
 
 class CleanLines:
