@@ -77,3 +77,17 @@ def test_union_extracts_aligns_headers(spark):
     both = union_extracts(a, b)
     assert both.count() == len(DIRTY)
     assert set(both.columns) == {"invoice", "customer_id", "quantity", "price", "invoicedate", "invoice_date", "note"}
+
+
+def test_csv_file_round_trip(spark, tmp_path):
+    from tillsight.sources.csv_exports import load_sales_csv
+
+    # made-up export written as Latin-1 with CRLF line ends and a quoted field
+    text = ("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\r\n"
+            '1,A,"CAFÉ ""X"", Y",2,1/5/2023 10:00,3.50,12345.0,France\r\n'
+            "C2,A,PLATE,1,1/5/2023 10:00,3.50,12345.0,France\r\n"
+            "3,B,NA,1,1/6/2023 11:30,2.00,NA,France\r\n")
+    path = tmp_path / "export.csv"
+    path.write_bytes(text.encode("latin-1"))
+    rows = load_sales_csv(spark, str(path)).collect()
+    assert [(r.customer_id, float(r.revenue), r.description) for r in rows] == [("12345", 7.0, 'CAFÉ "X", Y')]
