@@ -80,8 +80,14 @@ def validation_report(uploads: DataFrame) -> DataFrame:
 
 
 def accepted_lines(uploads: DataFrame, report: DataFrame | None = None) -> DataFrame:
-    """Cleaned lines of every accepted file, with path and line number; repeats kept."""
-    report = validation_report(uploads) if report is None else report
+    """Cleaned lines of every accepted file, with path and line number; repeats kept.
+
+    The per-file report (one row per file) is checkpointed, so sizing and
+    joining it does not decode the files again.
+    """
+    if report is None:
+        checkpoint_dir(uploads.sparkSession)
+        report = validation_report(uploads).checkpoint(eager=True)
     accepted = report.filter(F.col("status") == "accepted").select("path")
     kept = kept_lines(_tagged(uploads), passthrough=["path", "line_number"])
     return join_small(kept, accepted, "path", "left_semi").select(*LINE_COLUMNS)

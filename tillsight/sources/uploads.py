@@ -87,7 +87,10 @@ def raw_upload_lines(files: DataFrame) -> DataFrame:
     # and copying the whole decoding step into it; the null rows it adds for
     # skipped files are dropped right after.
     exploded = files.select("path", "_pos", F.posexplode_outer("_data").alias("_i", "_line"))
-    fields = exploded.filter(F.col("_line").isNotNull() & (F.col("_line") != "")).select(
+    # A file is one row, so all its lines start in one task; dealing the lines
+    # out by (path, line) spreads the parsing of even a very large file.
+    exploded = exploded.filter(F.col("_line").isNotNull() & (F.col("_line") != "")).repartition("path", "_i")
+    fields = exploded.select(
         "path", (F.col("_i") + 1).cast("bigint").alias("line_number"), "_pos",
         csv_fields(F.col("_line")).alias("_fields"),
     )
