@@ -52,7 +52,7 @@ def segment_summary(scored: DataFrame, group_cols=()) -> DataFrame:
         F.sum("monetary").alias("_spend"),
     )
     whole = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-    return per.select(
+    summary = per.select(
         *group_cols,
         "segment",
         F.col("customers").cast("bigint").alias("customers"),
@@ -65,6 +65,13 @@ def segment_summary(scored: DataFrame, group_cols=()) -> DataFrame:
         round_half_even(F.lit(100.0) * _mean(F.col("_spend"), F.sum("_spend").over(whole)), 1)
         .alias("pct_revenue"),
     )
+    # at most ten rows per data set: highest revenue first
+    return summary.orderBy(*group_cols, F.col("total_revenue").desc(), "segment")
+
+
+def customers_by_spend(scored: DataFrame) -> DataFrame:
+    """Customers ordered by descending spend, ties by id; a range-partitioned sort, for output only."""
+    return scored.orderBy(F.col("monetary").desc(), F.col("customer_id").asc())
 
 
 def revenue_at_risk(scored: DataFrame, group_cols=()) -> DataFrame:
