@@ -45,8 +45,6 @@ NOT_POSITIVE = "not_positive"
 BAD_DATE = "bad_date"
 KEPT = "kept"
 ERROR_TAGS = (BAD_CUSTOMER_ID, BAD_NUMBER, BAD_DATE)
-# Tags in rule order, as cleaning reports list them.
-RULE_ORDER = (REVERSAL, NO_CUSTOMER, BAD_CUSTOMER_ID, BAD_NUMBER, NOT_POSITIVE, BAD_DATE, KEPT)
 
 CLEAN_COLUMNS = ("customer_id", "invoice", "invoice_date", "quantity", "price", "revenue")
 

@@ -33,7 +33,7 @@ SCORED_COLUMNS = ("customer_id", "last_purchase", "recency", "frequency", "monet
                   "m_score", "rfm_score", "rfm_numeric", "segment")
 
 
-def metric_orders(group_cols=()):
+def metric_orders():
     """Sort orders of the three ranks; each ends with the customer id, so ranks are unique."""
     cid = F.col("customer_id").asc()
     return {

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the retail and feed jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the retail and feed jobs return.
 
 Each constant is a complete query over views named after the input tables
 (``retail_lines``, ``grocery_orders``, ``subscription_payments``). The SQL is

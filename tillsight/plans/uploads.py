@@ -40,7 +40,6 @@ from tillsight.sources.uploads import (
 )
 
 LINE_COLUMNS = ("path", "line_number", "customer_id", "invoice", "invoice_date", "quantity", "price", "revenue")
-REPORT_COLUMNS = ("path", "status", "reason", "lines_read", "lines_kept")
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
