@@ -295,3 +295,61 @@ early AS ({_scores("SELECT * FROM c WHERE invoice_date < TIMESTAMP '2022-03-01 0
 late AS ({_scores("SELECT * FROM c")})
 SELECT early.segment AS from_segment, late.segment AS to_segment, count(*) AS customers
 FROM late LEFT JOIN early USING (customer_id) GROUP BY ALL"""
+
+# Month-1 and month-3 retention read off the curve by position.
+RETENTION_HIGHLIGHTS_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER (ORDER BY cohort_index) AS p FROM ({RETENTION_CURVE_SQL}) x),
+agg AS (
+  SELECT count(*) AS points,
+    max(cohort_index) FILTER (WHERE p = 2) AS month1_index, max(retention_pct) FILTER (WHERE p = 2) AS month1_pct,
+    max(cohort_index) FILTER (WHERE p = 4) AS month3_index, max(retention_pct) FILTER (WHERE p = 4) AS month3_pct
+  FROM c)
+SELECT CAST(month1_index AS INTEGER) AS month1_index, month1_pct, CAST(month3_index AS INTEGER) AS month3_index,
+       coalesce(month3_pct, 0.0) AS month3_pct, month1_pct > 30 AS strong
+FROM agg WHERE points >= 2"""
+
+
+def _scored_all() -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{name}' AS dataset, * FROM ({_scores(lines)}) x{i}"
+        for i, (name, lines) in enumerate(
+            (("retail", CLEAN_RETAIL_LINES_SQL), ("grocery", GROCERY_LINES_SQL),
+             ("subscription", SUBSCRIPTION_LINES_SQL)))
+    )
+    return parts
+
+
+# Customers in the chosen segments of every export request.
+EXPORT_ROWS_SQL = f"""
+WITH s AS ({_scored_all()}),
+wanted AS (SELECT DISTINCT request_id, dataset, unnest(segments) AS segment
+           FROM dashboard_requests WHERE request_kind = 'export')
+SELECT w.request_id, s.customer_id, s.segment, s.recency, s.frequency,
+       round_even(CAST(s.monetary AS DOUBLE), 2) AS total_spend, s.r_score, s.f_score, s.m_score, s.rfm_score,
+       s.monetary
+FROM wanted w JOIN s ON s.dataset = w.dataset AND s.segment = w.segment"""
+
+TARGETING_EXPORT_RUN_SQL = f"""
+SELECT request_id, customer_id, segment, recency, frequency, total_spend, r_score, f_score, m_score, rfm_score
+FROM ({EXPORT_ROWS_SQL}) e"""
+
+# Per export request with segments: exported customers, segments requested, combined spend.
+TARGETING_SUMMARY_SQL = f"""
+WITH e AS ({EXPORT_ROWS_SQL}),
+per AS (SELECT request_id, count(*) AS n, sum(total_spend) AS spend FROM e GROUP BY request_id)
+SELECT r.request_id, coalesce(per.n, 0) AS exported, CAST(len(r.segments) AS INTEGER) AS segments_requested,
+       coalesce(per.spend, 0.0) AS combined_spend
+FROM dashboard_requests r LEFT JOIN per USING (request_id)
+WHERE r.request_kind = 'export' AND len(r.segments) > 0"""
+
+# Exported customers per request and segment.
+TARGETING_BREAKDOWN_SQL = f"""
+SELECT request_id, segment, count(*) AS customers FROM ({EXPORT_ROWS_SQL}) e GROUP BY ALL"""
+
+# The 20 highest spenders of each export request.
+TARGETING_PREVIEW_SQL = f"""
+WITH e AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY monetary DESC, customer_id) AS position
+           FROM ({EXPORT_ROWS_SQL}) x)
+SELECT CAST(position AS INTEGER) AS position, request_id, customer_id, segment, recency, frequency, total_spend,
+       r_score, f_score, m_score, rfm_score
+FROM e WHERE position <= 20"""
