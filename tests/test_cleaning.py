@@ -91,3 +91,22 @@ def test_csv_file_round_trip(spark, tmp_path):
     path.write_bytes(text.encode("latin-1"))
     rows = load_sales_csv(spark, str(path)).collect()
     assert [(r.customer_id, float(r.revenue), r.description) for r in rows] == [("12345", 7.0, 'CAFÉ "X", Y')]
+
+
+def test_clean_job_writes_nothing_on_a_bad_line(spark, tmp_path):
+    from tillsight.plans.retail import write_clean_lines
+
+    cols = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country",
+            "extract_date"]
+    # made-up landed lines; the second has an unreadable buyer id
+    rows = [("1", "A", "MUG", "2", "2023-01-05 10:00:00", "3.50", "12345.0", "UK", "2023-01-06"),
+            ("2", "A", "MUG", "1", "2023-01-05 10:00:00", "3.50", "CUST-9", "UK", "2023-01-06")]
+    data = tmp_path / "tables"
+    (spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+     .selectExpr(*cols[:-1], "cast(extract_date as date) as extract_date")
+     .write.parquet(str(data / "retail_lines.parquet")))
+    out = tmp_path / "clean"
+    with pytest.raises(PySparkException):
+        write_clean_lines(spark, str(data), str(out))
+    assert not (out / "_SUCCESS").exists()
+    assert not out.exists() or not list(out.glob("part-*"))
