@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillsight",
                   extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on, the UI off and the time zone pinned to UTC."""
+    """A session with adaptive execution on, the UI off and the time zone pinned to UTC.
+
+    Checkpoint files are removed by Spark once nothing references them.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -21,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
