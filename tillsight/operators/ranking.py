@@ -58,11 +58,12 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
 def add_rank(df: DataFrame, order: list[Column], rank_col: str, group_cols=(),
              use_window: bool | None = None, small_limit: int = DEFAULT_SMALL_LIMIT,
-             rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+             rows_per_partition: int = ROWS_PER_PARTITION, total_rows: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1..n within each group, in ``order`` (which must be unique per group).
 
     ``use_window`` forces a path; by default the largest group is measured and
-    the window is used only up to ``small_limit`` rows.
+    the window is used only up to ``small_limit`` rows. ``total_rows``, when the
+    caller knows it, sizes the range partitions without another count.
     """
     group_cols = list(group_cols)
     if use_window is None:
@@ -70,14 +71,14 @@ def add_rank(df: DataFrame, order: list[Column], rank_col: str, group_cols=(),
     if use_window:
         w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
         return df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-    return _range_rank(df, order, rank_col, group_cols, rows_per_partition)
+    return _range_rank(df, order, rank_col, group_cols, rows_per_partition, total_rows)
 
 
 def _range_rank(df: DataFrame, order: list[Column], rank_col: str, group_cols: list[str],
-                rows_per_partition: int) -> DataFrame:
+                rows_per_partition: int, total_rows: int | None = None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_dir(spark)
-    total = df.count()
+    total = df.count() if total_rows is None else total_rows
     partitions = max(1, math.ceil(total / max(1, rows_per_partition)))
     sort_keys = [F.col(g).asc() for g in group_cols] + list(order)
     laid = (

@@ -84,8 +84,9 @@ def rank_customers(metrics: DataFrame, group_cols=(), use_window: bool | None =
     table, largest = with_recency(metrics, group_cols)
     if use_window is None:
         use_window = largest <= small_limit
+    total = None if use_window or group_cols else largest
     for rank_col, order in metric_orders().items():
-        table = add_rank(table, order, rank_col, group_cols, use_window=use_window)
+        table = add_rank(table, order, rank_col, group_cols, use_window=use_window, total_rows=total)
     return table
 
 
