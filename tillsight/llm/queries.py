@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import chat, line_dedup, mixing, quality_rules
+from tillsight.llm import (
+    chat, line_dedup, mixing, packing, quality_classifier, quality_rules, similarity_join, topk, toxicity,
+)
+from tillsight.llm.labelled import in_fold, labelled_sample
 from tillsight.sources.tables import read_table
 
 
@@ -50,3 +53,38 @@ def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
         "conv_id", "n_turns", F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
         F.length(F.array_join("parts.loss", "")).cast("long").alias("loss_chars"),
         F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document stands in training sequences of 512 to 4096 words."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best partners, by inner product, of every vector whose id is divisible by 20."""
+    vectors = topk.scaled_vectors(read_table(spark, data_dir, "embeddings"))
+    return topk.top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document under links of 90% or more common three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return similarity_join.similarity_classes(docs, width=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled documents outside the held-out fold."""
+    held_out = in_fold("doc_id", 4, 2)
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = quality_classifier.train(*labelled_sample(docs, labels.where(~held_out), "quality", quality_classifier.SAMPLE))
+    scored = quality_classifier.score_documents(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def tag_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score and the toxic spans of every document, learned outside the held-out fold."""
+    held_out = in_fold("doc_id", 3, 1)
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = toxicity.train(*labelled_sample(docs, labels.where(~held_out), "toxic", toxicity.SAMPLE))
+    scored = toxicity.score_documents(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_spans")

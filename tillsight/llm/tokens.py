@@ -7,7 +7,6 @@ over the whole slice, followed by an avalanche step: no Python loop runs per wor
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -121,7 +120,3 @@ def split_words(data: np.ndarray, text_at: np.ndarray, lower: bool = True) -> Wo
     np.cumsum(_BYTE_VALUES[data] * _powers.up[:len(data)], out=sums[1:])
     return Words(data, text_at[:-1], start, end, np.searchsorted(start, text_at), sums)
 
-
-def id_remainder(ids: pa.Array, modulus: int) -> np.ndarray:
-    """``crc32`` of each id's decimal text, modulo ``modulus``; a null id counts as empty text."""
-    return np.array([zlib.crc32(b"" if i is None else str(i).encode()) % modulus for i in ids.to_pylist()], np.int64)
