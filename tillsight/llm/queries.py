@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import (
-    chat, line_dedup, mixing, packing, quality_classifier, quality_rules, similarity_join, topk, toxicity,
+    chat, language_model, line_dedup, mixing, packing, quality_classifier, quality_rules, similarity_join, topk, toxicity,
 )
 from tillsight.llm.labelled import in_fold, labelled_sample
 from tillsight.sources.tables import read_table
@@ -88,3 +88,11 @@ def tag_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(*labelled_sample(docs, labels.where(~held_out), "toxic", toxicity.SAMPLE))
     scored = toxicity.score_documents(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_spans")
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document under a word count baseline and a backoff model of the training fold."""
+    held_out = in_fold("doc_id", 7, 2)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return language_model.score_documents(docs, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -53,8 +53,8 @@ def telling_features(of_words: np.ndarray, document: np.ndarray, toxic: np.ndarr
     able = (clean <= 0.02 * total) & (total > 2)
     open_pairs = able[number] & toxic[documents]
     number, documents = number[open_pairs], documents[open_pairs]
-    in_all = np.bincount(number, minlength=1)
-    taken = [hashes[(in_all >= max(4, in_all.max() / 4)) & (clean[:len(in_all)] == 0)]]
+    in_all = np.bincount(number, minlength=len(hashes))
+    taken = [hashes[(in_all >= max(4, in_all.max() / 4)) & (clean == 0)]]
     while len(number):
         left = np.bincount(number)
         best = int(left.argmax())
