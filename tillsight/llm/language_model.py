@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.sql_text import stored
 from tillsight.llm.tokens import Words, slices
 
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 20 << 20
 STATE_SHARE = 1 / 65536  # of all tokens that a word needs to be a state; so there are at most 65536
 MIN_ARC_COUNT = 3
 DISCOUNT = 0.5

@@ -1,7 +1,7 @@
 """Documents whose word shingles overlap almost entirely, and the classes that such links form.
 
-Two sets of Jaccard similarity t share one of their first ``n - ceil(t * n) + 1`` shingles in any common order. Rare
-shingles come first here, so few documents meet. Exact copies collapse into one set, and sets with the same first shingles
+Two sets of Jaccard similarity t share k of their first ``n - ceil(t * n) + k`` shingles in any common order. Rare
+shingles come first here, and k is ``COMMON``, so few documents meet that aren't similar. Exact copies collapse into one set, and sets with the same first shingles
 and size into one group. Groups meet by shared shingle, and members of groups that meet are compared in full.
 
 A large family of near copies isn't compared pair by pair. Each group first meets a few neighbours; the links found
@@ -22,8 +22,11 @@ from tillsight.llm.sql_text import stored
 from tillsight.llm.tokens import Words, mix, slices
 
 COUNTERS_LOG2 = 20  # counters of shingle frequency; a fixed number, so they can be sent to every task
+COMMON = 3  # first shingles that a pair must share; fewer in sets smaller than that
 NEIGHBOURS = 8
+LEADERS = 4
 RUN = 10_000  # sets with one shingle that are ordered together
+BROADCAST_ROWS = 1_000_000  # ids of 24 bytes; a longer list is joined by shuffling
 
 
 def shingles(words: Words, width: int) -> list[np.ndarray]:
@@ -73,6 +76,12 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
+def _by_frequency(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Names for shingles whose numeric order puts rare ones first: the count, then 44 bits of the hash."""
+    often = np.minimum(counts[_counter(found)], (1 << 19) - 1)
+    return often << 44 | (found & np.uint64((1 << 44) - 1)).astype(np.int64)
+
+
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row of ``docs``: ``n_shingles``, ``unit`` (names the set; null if empty) and ``prefix``, its rarest shingles."""
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, width))
@@ -83,10 +92,11 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for _, _, words in slices(batch.column(2)):
                 for found in shingles(words, width):
                     n = len(found)
-                    first = np.argsort(frequency.value[_counter(found)], kind="stable")[:n + (-percent * n // 100) + 1 if n else 0]
+                    least = -(-percent * n // 100)  # what a similar set has in common at least
+                    ranked = np.sort(_by_frequency(found, frequency.value))
                     sizes.append(n)
                     units.append(int(mix(found + np.uint64(n)).sum().astype(np.int64)) if n else None)
-                    prefixes.append(found[first].astype(np.int64))
+                    prefixes.append(ranked[:n - least + min(COMMON, least)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(units, pa.int64()),
                  pa.array(prefixes, pa.list_(pa.int64()))], names=["doc_id", "text_hash", "n_shingles", "unit", "prefix"])
@@ -103,26 +113,44 @@ def _shared_postings(groups: DataFrame) -> DataFrame:
 
 
 def _near_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of groups that share a token and stand close to each other when its groups are ordered by size.
+    """Pairs ``a, b`` of groups worth comparing first.
 
-    A very frequent token is dealt into several runs, differently for each token.
+    The groups with a shingle are ordered by how common their first shingles are. In a family of near copies, those next to
+    the original lead; they are similar to most others. Each group meets the leaders and the groups just before it.
+    Where few groups have a shingle, all their pairs come up, so a pair that only such shingles join must have ``COMMON`` of
+    them. A very frequent shingle is dealt into several runs, differently for each shingle.
     """
+    typical = shared.groupBy("grp").agg(F.sum("n_units").alias("typical"))
     run = F.pmod(F.xxhash64("token", "grp"), F.ceil(F.col("n_units") / RUN))
-    before = Window.partitionBy("token", "run").orderBy("n_shingles", "grp").rowsBetween(-NEIGHBOURS, -1)
-    near = shared.withColumn("run", run).withColumn("before", F.collect_list(F.struct("n_shingles", "grp")).over(before))
-    return near.select(F.explode("before").alias("other"), "n_shingles", F.col("grp").alias("b")).where(
-        F.col("other.n_shingles") * 100 >= F.col("n_shingles") * percent).select(F.col("other.grp").alias("a"), "b")
+    order = Window.partitionBy("token", "run").orderBy(F.desc("typical"), "grp")
+    before = F.collect_list(F.struct("n_shingles", "grp")).over(order.rowsBetween(-NEIGHBOURS, -1))
+    leaders = F.collect_list(F.when(F.col("place") <= LEADERS, F.struct("n_shingles", "grp"))).over(
+        order.rowsBetween(Window.unboundedPreceding, -1))
+    size, other = F.col("n_shingles"), F.col("other.n_shingles")
+    near = shared.join(typical, "grp").withColumn("run", run).withColumn("place", F.row_number().over(order))
+    near = near.withColumn("others", F.array_union(before, leaders))
+    return (
+        near.select("n_shingles", F.col("grp").alias("b"), (F.col("n_units") > NEIGHBOURS + 1).alias("many"),
+                    F.explode("others").alias("other"))
+        .where(F.least(size, other) * 100 >= F.greatest(size, other) * percent)
+        .groupBy(F.least("other.grp", "b").alias("a"), F.greatest("other.grp", "b").alias("b"),
+                 F.least(F.lit(COMMON), F.ceil(F.least(size, other) * percent / 100)).alias("least"))
+        .agg(F.count("*").alias("common"), F.max("many").alias("many"))
+        .where("many or common >= least").select("a", "b")
+    )
 
 
 def _remaining_pairs(shared: DataFrame, units: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets that share a first shingle, may be similar by size and are in different classes so far.
 
-    Where all sets with a shingle were near each other, or all are in one class, nothing remains. Elsewhere the sets
-    outside the shingle's largest class meet the others. A pair comes up at one of its common shingles only.
+    Where all sets with a shingle have met, or all are in one class, nothing remains. Elsewhere the sets
+    outside the shingle's largest class meet the others. A pair comes up at one of its common shingles only, and
+    not at all if the prefixes alone show too many differences.
     """
     open_tokens = shared.where((F.col("n_units") > NEIGHBOURS + 1) | (F.col("largest") > 1)).select("token", "grp")
+    of_group = open_tokens.groupBy("grp").agg(F.collect_list("token").alias("open"))
     rows = (
-        open_tokens.join(units.select("grp", "unit", "n_shingles", "prefix"), "grp")
+        open_tokens.join(of_group, "grp").join(units.select("grp", "unit", "n_shingles", "prefix"), "grp")
         .join(classes.withColumnRenamed("node", "unit"), "unit", "left")
         .withColumn("component", F.coalesce("component", "unit"))
     )
@@ -137,17 +165,29 @@ def _remaining_pairs(shared: DataFrame, units: DataFrame, classes: DataFrame, pe
     return x.join(y, (c("x.token") == c("y.token")) & (c("x.component") != c("y.component"))
                   & ((c("y.component") == c("y.main")) | (c("x.unit") < c("y.unit")))
                   & (100 * F.least(c("x.n_shingles"), c("y.n_shingles")) >= percent * F.greatest(c("x.n_shingles"), c("y.n_shingles")))
-                  & (F.array_min(F.array_intersect("x.prefix", "y.prefix")) == c("x.token"))
+                  & (F.array_min(F.array_intersect("x.open", "y.open")) == c("x.token"))
+                  & (_known_difference("x.prefix", "y.prefix") * (100 + percent) <= (c("x.n_shingles") + c("y.n_shingles")) * (100 - percent))
                   ).select(c("x.unit").alias("a"), c("y.unit").alias("b"))
 
 
+def _known_difference(a: str, b: str) -> Column:
+    """How many shingles just one of two sets has, as far as both prefixes reach."""
+    reach = F.least(F.array_max(a), F.array_max(b))
+    within = [F.size(F.filter(x, lambda token: token <= reach)) for x in (a, b)]
+    return within[0] + within[1] - 2 * F.size(F.array_intersect(a, b))
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _full_sets(docs: DataFrame, units: DataFrame, width: int) -> DataFrame:
-    """``unit, tokens``: all shingles of the given sets, each from one document that has it."""
-    source = units.select("unit", F.col("source.doc_id").alias("__id"), F.col("source.text_hash").alias("__hash"))
+def _full_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """``unit, tokens``: all shingles of the sets in ``pairs``, each from a document that has it."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()
+    source = stored(sets.join(wanted, "unit").select(
+        "unit", F.col("source.doc_id").alias("__id"), F.col("source.text_hash").alias("__hash")), "similar-sources")
+    if source.count() <= BROADCAST_ROWS:
+        source = F.broadcast(source)
     texts = docs.join(source, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +196,7 @@ def _full_sets(docs: DataFrame, units: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[start:end], pa.array([s.tobytes() for s in shingles(words, width)], pa.binary())], names=["unit", "tokens"])
 
-    return texts.select("unit", "text").mapInArrow(run, "unit long, tokens binary").dropDuplicates(["unit"])
+    return stored(texts.select("unit", "text").mapInArrow(run, "unit long, tokens binary"), "similar-full-sets")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -189,18 +229,16 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     sketches = stored(_sketches(docs, width, percent), "similar-sketches")
     sets = sketches.where("unit is not null").groupBy("unit", "n_shingles").agg(
         F.min(_identity()).alias("source"), F.first("prefix").alias("prefix"))
-    sets = stored(sets, "similar-sets")
-    groups = stored(sets.groupBy("n_shingles", "prefix").agg(F.min("unit").alias("grp"), F.count("*").alias("members")), "similar-groups")
-    units = sets.join(groups, ["n_shingles", "prefix"])
-    shared = stored(_shared_postings(groups), "similar-postings")
+    sets = stored(sets.withColumn("group_key", F.xxhash64("prefix")), "similar-sets")
+    groups = sets.groupBy("n_shingles", "group_key").agg(F.min("unit").alias("grp"), F.count("*").alias("members"))
+    units = sets.join(stored(groups, "similar-groups"), ["n_shingles", "group_key"])
+    shared = stored(_shared_postings(units.where("unit = grp")), "similar-postings")
 
-    meeting = units.join(shared.select("grp").distinct(), "grp", "left_semi")
-    full = stored(_full_sets(docs, meeting, width), "similar-full-sets")
     near = stored(_ordered(_near_pairs(shared, percent).union(
         units.where("unit != grp").select(F.col("grp").alias("a"), F.col("unit").alias("b")))), "similar-pairs")
-    links = stored(_verified(near, full, percent), "similar-links")
-    rest = _ordered(_remaining_pairs(shared, units, components(links), percent)).join(near, ["a", "b"], "left_anti")
-    more = stored(_verified(rest, full, percent), "similar-links")
+    links = stored(_verified(near, _full_sets(docs, sets, near, width), percent), "similar-links")
+    rest = stored(_ordered(_remaining_pairs(shared, units, components(links), percent)).join(near, ["a", "b"], "left_anti"), "similar-pairs")
+    more = stored(_verified(rest, _full_sets(docs, sets, rest, width), percent), "similar-links")
 
     classes = components(links.union(more)).withColumnRenamed("node", "unit")
     classed = stored(sets.select("unit", "source").join(classes, "unit", "left").select(
