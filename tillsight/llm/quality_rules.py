@@ -85,8 +85,9 @@ def measure(docs: DataFrame) -> DataFrame:
     covered = F.aggregate(
         F.transform(twice, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(twice, i + 1) - at, F.lit(3)))),
         F.lit(0).cast("long"), lambda total, x: total + x)
-    return staged.select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in (*MEASUREMENTS, "text")],
+    # a row made by a generator: filters on measurements stay above it instead of measuring again and again
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (*MEASUREMENTS, "text")]
+    return staged.select(*others, F.explode(F.array(F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -94,7 +95,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("__lines").cast("long").alias("n_text_lines"),
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-    )
+    ))).alias("__measured")).select(*others, "__measured.*")
 
 
 def rule_ledger(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
