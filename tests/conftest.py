@@ -6,8 +6,9 @@ from tillsight.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session(master="local[4]", shuffle_partitions=8, extra={"spark.checkpoint.dir": folder})
     yield session
     session.stop()
 

@@ -32,7 +32,7 @@ def truncated_integer_text(text: Column) -> Column:
     ``'10000211.0'``, ``' 10000211.0 '`` and ``'10000211'`` all give ``'10000211'``.
     Null when the text is not a number.
     """
-    value = F.trim(text).try_cast("decimal(38,6)")
+    value = F.trim(text).try_cast("decimal(38,18)")
     whole = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
     return whole.cast("string")
 

@@ -80,7 +80,7 @@ def retention_matrix(counts: DataFrame, group_cols=(), max_cohorts: int = MAX_CO
     )
     return kept.select(
         *group_cols, "cohort_month", "cohort_index", "customers",
-        round_half_even(F.try_divide(F.col("customers").cast("double"), F.col("_size").cast("double")), 3)
+        (F.rint(F.try_divide(1000 * F.col("customers").cast("double"), F.col("_size").cast("double"))) / 1000)
         .alias("retention"),
     )
 

@@ -82,6 +82,6 @@ def funnel_by_segment(funnel: DataFrame, scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("total"),
         converted.cast("bigint").alias("converted"),
         F.median("days_to_second_purchase").cast("double").alias("median_days"),
-        round_half_even(F.lit(100.0) * F.try_divide(converted.cast("double"), F.count(F.lit(1)).cast("double")), 1)
+        round_half_even(F.try_divide(100 * converted.cast("double"), F.count(F.lit(1)).cast("double")), 1)
         .alias("pct_converted"),
     ).orderBy(F.col("pct_converted").desc(), "segment")

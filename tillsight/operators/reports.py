@@ -61,9 +61,9 @@ def segment_summary(scored: DataFrame, group_cols=()) -> DataFrame:
         _mean(F.col("_freq"), F.col("customers")).alias("avg_frequency"),
         _mean(F.col("_spend"), F.col("customers")).alias("avg_monetary"),
         F.col("_spend").cast("double").alias("total_revenue"),
-        round_half_even(F.lit(100.0) * _mean(F.col("customers"), F.sum("customers").over(whole)), 1)
+        round_half_even(_mean(100 * F.col("customers"), F.sum("customers").over(whole)), 1)
         .alias("pct_customers"),
-        round_half_even(F.lit(100.0) * _mean(F.col("_spend"), F.sum("_spend").over(whole)), 1)
+        round_half_even(_mean(100 * F.col("_spend").cast("double"), F.sum("_spend").over(whole)), 1)
         .alias("pct_revenue"),
     )
     # at most ten rows per data set: highest revenue first
@@ -140,7 +140,7 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int, group_co
         joined = values.crossJoin(F.broadcast(bounds))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
-        F.least(F.lit(bins - 1), F.floor((F.col("_v") - F.col("_lo")) / width).cast("int"))
+        F.least(F.lit(bins - 1), F.floor((F.col("_v") - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))).cast("int"))
     )
     binned = joined.select(*group_cols, b.alias("bin"), width.alias("_w"), "_lo")
     return binned.groupBy(*group_cols, "bin").agg(
@@ -181,8 +181,8 @@ def sample_customers(scored: DataFrame, size: int = 2000, seed: int = 42) -> Dat
     )
 
 
-def segment_mix(scored_by_dataset: DataFrame) -> DataFrame:
-    """Every (dataset, segment) pair of the ten segments: customers, revenue and shares.
+def segment_mix(scored_by_dataset: DataFrame, dataset_names: tuple[str, ...]) -> DataFrame:
+    """Every pair of a named data set and one of the ten segments: customers, revenue and shares.
 
     ``scored_by_dataset`` holds scored customers with a ``dataset`` column.
     Shares are not rounded and add up to 100 within a data set.
@@ -192,7 +192,7 @@ def segment_mix(scored_by_dataset: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.sum("monetary").alias("_spend")
     )
     names = spark.createDataFrame([(s,) for s in SEGMENTS], "segment string")
-    datasets = per.select("dataset").distinct()
+    datasets = spark.createDataFrame([(d,) for d in dataset_names], "dataset string")
     grid = datasets.crossJoin(F.broadcast(names))  # data sets × the ten fixed segment names
     full = grid.join(per, ["dataset", "segment"], "left").select(
         "dataset", "segment",

@@ -40,24 +40,25 @@ DRIFT = (
     ("Lost", None, None),
 )
 
-# Our own wording of what each segment is and what to do about it.
+# What a segment's scores say about its customers.
 DESCRIPTIONS = {
-    "Champions": "Bought recently, buy often and spend the most.",
-    "Loyal Customers": "Steady buyers with good spend who respond to recognition.",
-    "New Customers": "Bought recently but not yet often.",
-    "Potential Loyalists": "Recent buyers with some repeat orders and fair spend.",
-    "Promising": "Fairly recent buyers who have not yet ordered or spent much.",
-    "Need Attention": "Good order history, but the last purchase is slipping away.",
-    "Cannot Lose Them": "Used to order often and spend a lot, but have not been back for long.",
-    "At Risk": "Past repeat buyers with fair spend who have gone quiet.",
-    "Hibernating": "Low recent activity, few orders and small spend.",
-    "Lost": "Long gone or never engaged; lowest priority for spend.",
+    "Champions": "All three scores are 4 or 5.",
+    "Loyal Customers": "All three scores are at least 3, and one of them is just 3.",
+    "New Customers": "Latest purchase among the newest two fifths, with few orders so far.",
+    "Potential Loyalists": "Not long since the latest purchase; order count and spend above the lowest fifth.",
+    "Promising": "Not long since the latest purchase; order count and spend in the lower two fifths.",
+    "Need Attention": "Order count and spend score 3 or more, but recency has dropped to 2.",
+    "Cannot Lose Them": "Order count and spend score 4 or 5, while recency is 1 or 2.",
+    "At Risk": "Recency is 1 or 2; order count and spend are above the lowest fifth.",
+    "Hibernating": "Order count and spend score 1 or 2, and recency isn't the lowest.",
+    "Lost": "Lowest recency, and order count or spend in the lowest fifth.",
 }
+# One step for segments whose scores leave a clear one.
 ACTIONS = {
-    "Champions": "Reward them: early access, loyalty perks and referral asks.",
-    "At Risk": "Send a personal, time-limited offer before they lapse.",
-    "Cannot Lose Them": "Reach out in person and win them back with a tailored offer.",
-    "Hibernating": "Try one low-cost automated reactivation message.",
+    "Champions": "Leave prices alone and ask what they would buy next.",
+    "At Risk": "Remind them of what they last ordered, within the days given.",
+    "Cannot Lose Them": "Have an account manager call, largest spend first.",
+    "Hibernating": "Include them in the general newsletter only.",
 }
 
 

@@ -63,4 +63,4 @@ def scored_by_dataset(spark: SparkSession, data_dir: str, datasets=DATASETS) ->
 
 def segment_mix_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers and revenue spread over the ten segments in each data set."""
-    return reports.segment_mix(scored_by_dataset(spark, data_dir))
+    return reports.segment_mix(scored_by_dataset(spark, data_dir), tuple(DATASETS))

@@ -207,7 +207,7 @@ keep_m AS (SELECT cohort_month FROM (SELECT DISTINCT cohort_month FROM c) ORDER
 keep_i AS (SELECT cohort_index FROM (SELECT DISTINCT cohort_index FROM c) ORDER BY cohort_index LIMIT 13),
 size AS (SELECT cohort_month, customers AS size FROM c WHERE cohort_index = 0)
 SELECT c.cohort_month, c.cohort_index, c.customers,
-       round_even(CAST(c.customers AS DOUBLE) / size.size, 3) AS retention
+       round_even(1000.0 * c.customers / size.size, 0) / 1000 AS retention
 FROM c JOIN size USING (cohort_month)
 WHERE c.cohort_month IN (SELECT cohort_month FROM keep_m) AND c.cohort_index IN (SELECT cohort_index FROM keep_i)"""
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
@@ -32,19 +30,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage, as the cluster names it.
 
-    The folder comes from the context, else from ``spark.checkpoint.dir``. Only a
-    local-mode session with neither gets a fresh folder of its own; on a cluster
-    a machine-local folder would not survive the loss of an executor, so the
-    setting is required there.
+    The folder comes from the context, else from ``spark.checkpoint.dir``, else it is a
+    subfolder of the session's warehouse, which executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        configured = tempfile.mkdtemp(prefix="tillsight-ckpt-")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", f"{warehouse}/_checkpoints"))
     return sc.getCheckpointDir()
