@@ -230,13 +230,13 @@ def test_chain_marginals_equal_enumeration():
 def test_classifiers_separate_unseen_documents(spark):
     """Made-up classes: shouted words are bad, and words that begin with ``zorg`` are toxic."""
     draw = random.Random(4)
-    plain = lambda: ["".join(draw.choices("abcdefgh", k=draw.randint(3, 8))) for _ in range(40)]
+    plain = lambda: ["é"] + ["".join(draw.choices("abcdefgh", k=draw.randint(3, 8))) for _ in range(40)]
     good = [" ".join(plain()) for _ in range(150)]
     bad = [" ".join(w.upper() + "!!" for w in plain()) for _ in range(150)]
     model = quality_classifier.train(pa.array(bad[:100] + good[:100]), [0] * 100 + [1] * 100)
     assert (model.scores(pa.array(good[100:])) > 0.7).all() and (model.scores(pa.array(bad[100:])) < 0.3).all()
 
-    toxic = [" ".join(["é", *x.split()[:20], f"zorg{draw.choice('abcd')}x", *x.split()[20:]]) for x in good]
+    toxic = [" ".join([*x.split()[:20], f"zorg{draw.choice('abcd')}x", *x.split()[20:]]) for x in good]
     tagger = toxicity.train(pa.array(toxic[:100] + [" ".join(plain()) for _ in range(200)]), [1] * 100 + [0] * 200)
     table = spark.createDataFrame([(1, toxic[120], "x"), (2, good[120], "x"), (3, None, "x"), (4, "", "x")], "doc_id long, text string, score string")
     found = {r.doc_id: r for r in toxicity.score_documents(table, tagger).collect()}
