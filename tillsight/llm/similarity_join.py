@@ -25,6 +25,8 @@ COUNTERS_LOG2 = 20  # counters of shingle frequency; a fixed number, so they can
 COMMON = 3  # first shingles that a pair must share; fewer in sets smaller than that
 NEIGHBOURS = 8
 LEADERS = 4
+PARITY_BITS = 512  # buckets whose odd or even counts tell sets apart
+CLOSEST = 3  # neighbours that a group of a large family is compared with in full
 RUN = 10_000  # sets with one shingle that are ordered together
 BROADCAST_ROWS = 1_000_000  # ids of 24 bytes; a longer list is joined by shuffling
 
@@ -83,12 +85,15 @@ def _by_frequency(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row of ``docs``: ``n_shingles``, ``unit`` (names the set; null if empty) and ``prefix``, its rarest shingles."""
+    """Per row of ``docs``: ``n_shingles``, ``unit`` (names the set; null if empty), ``prefix``, its rarest shingles, and ``parity``.
+
+    ``parity`` has a bit for each of ``PARITY_BITS`` buckets, set where an odd number of the shingles falls.
+    """
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, units, prefixes = [], [], []
+            sizes, units, prefixes, parities = [], [], [], []
             for _, _, words in slices(batch.column(2)):
                 for found in shingles(words, width):
                     n = len(found)
@@ -97,12 +102,15 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     sizes.append(n)
                     units.append(int(mix(found + np.uint64(n)).sum().astype(np.int64)) if n else None)
                     prefixes.append(ranked[:n - least + min(COMMON, least)])
+                    odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                    parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(units, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], names=["doc_id", "text_hash", "n_shingles", "unit", "prefix"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64()))],
+                names=["doc_id", "text_hash", "n_shingles", "unit", "prefix", "parity"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, unit long, prefix array<long>")
+        run, "doc_id long, text_hash long, n_shingles long, unit long, prefix array<long>, parity array<long>")
 
 
 def _shared_postings(groups: DataFrame) -> DataFrame:
@@ -118,7 +126,8 @@ def _near_pairs(shared: DataFrame, percent: int) -> DataFrame:
     The groups with a shingle are ordered by how common their first shingles are. In a family of near copies, those next to
     the original lead; they are similar to most others. Each group meets the leaders and the groups just before it.
     Where few groups have a shingle, all their pairs come up, so a pair that only such shingles join must have ``COMMON`` of
-    them. A very frequent shingle is dealt into several runs, differently for each shingle.
+    them. Of the others, a group keeps the ``CLOSEST`` by common first shingles; ``_remaining_pairs`` finds what this misses.
+    A very frequent shingle is dealt into several runs, differently for each shingle.
     """
     typical = shared.groupBy("grp").agg(F.sum("n_units").alias("typical"))
     run = F.pmod(F.xxhash64("token", "grp"), F.ceil(F.col("n_units") / RUN))
@@ -129,15 +138,17 @@ def _near_pairs(shared: DataFrame, percent: int) -> DataFrame:
     size, other = F.col("n_shingles"), F.col("other.n_shingles")
     near = shared.join(typical, "grp").withColumn("run", run).withColumn("place", F.row_number().over(order))
     near = near.withColumn("others", F.array_union(before, leaders))
-    return (
+    met = (
         near.select("n_shingles", F.col("grp").alias("b"), (F.col("n_units") > NEIGHBOURS + 1).alias("many"),
                     F.explode("others").alias("other"))
         .where(F.least(size, other) * 100 >= F.greatest(size, other) * percent)
-        .groupBy(F.least("other.grp", "b").alias("a"), F.greatest("other.grp", "b").alias("b"),
+        .groupBy(F.col("other.grp").alias("a"), "b",
                  F.least(F.lit(COMMON), F.ceil(F.least(size, other) * percent / 100)).alias("least"))
         .agg(F.count("*").alias("common"), F.max("many").alias("many"))
-        .where("many or common >= least").select("a", "b")
+        .where("many or common >= least")
     )
+    closest = F.row_number().over(Window.partitionBy("b", "many").orderBy(F.desc("common"), "a"))
+    return met.withColumn("closest", closest).where(~F.col("many") | (F.col("closest") <= CLOSEST)).select("a", "b")
 
 
 def _remaining_pairs(shared: DataFrame, units: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -145,12 +156,12 @@ def _remaining_pairs(shared: DataFrame, units: DataFrame, classes: DataFrame, pe
 
     Where all sets with a shingle have met, or all are in one class, nothing remains. Elsewhere the sets
     outside the shingle's largest class meet the others. A pair comes up at one of its common shingles only, and
-    not at all if the prefixes alone show too many differences.
+    not at all if the parities or the prefixes alone show too many differences.
     """
     open_tokens = shared.where((F.col("n_units") > NEIGHBOURS + 1) | (F.col("largest") > 1)).select("token", "grp")
     of_group = open_tokens.groupBy("grp").agg(F.collect_list("token").alias("open"))
     rows = (
-        open_tokens.join(of_group, "grp").join(units.select("grp", "unit", "n_shingles", "prefix"), "grp")
+        open_tokens.join(of_group, "grp").join(units.select("grp", "unit", "n_shingles", "prefix", "parity"), "grp")
         .join(classes.withColumnRenamed("node", "unit"), "unit", "left")
         .withColumn("component", F.coalesce("component", "unit"))
     )
@@ -162,14 +173,21 @@ def _remaining_pairs(shared: DataFrame, units: DataFrame, classes: DataFrame, pe
     rows = rows.join(main, "token").drop("grp")
     x, y = rows.where("component != main").alias("x"), rows.alias("y")
     c = F.col
+    most = (c("x.n_shingles") + c("y.n_shingles")) * (100 - percent)  # what similar sets may differ by, times 100 + percent
     return x.join(y, (c("x.token") == c("y.token")) & (c("x.component") != c("y.component"))
                   & ((c("y.component") == c("y.main")) | (c("x.unit") < c("y.unit")))
                   & (100 * F.least(c("x.n_shingles"), c("y.n_shingles")) >= percent * F.greatest(c("x.n_shingles"), c("y.n_shingles")))
+                  & (_odd_difference("x.parity", "y.parity") * (100 + percent) <= most)
                   & (F.array_min(F.array_intersect("x.open", "y.open")) == c("x.token"))
-                  & (_known_difference("x.prefix", "y.prefix") * (100 + percent) <= (c("x.n_shingles") + c("y.n_shingles")) * (100 - percent))
+                  & (_known_difference("x.prefix", "y.prefix") * (100 + percent) <= most)
                   ).select(c("x.unit").alias("a"), c("y.unit").alias("b"))
 
 
+def _odd_difference(a: str, b: str) -> Column:
+    """In how many buckets the counts of two sets differ by an odd number: each takes a shingle that just one set has."""
+    return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(PARITY_BITS // 64))
+
+
 def _known_difference(a: str, b: str) -> Column:
     """How many shingles just one of two sets has, as far as both prefixes reach."""
     reach = F.least(F.array_max(a), F.array_max(b))
@@ -228,7 +246,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     docs = docs.select("doc_id", "text")
     sketches = stored(_sketches(docs, width, percent), "similar-sketches")
     sets = sketches.where("unit is not null").groupBy("unit", "n_shingles").agg(
-        F.min(_identity()).alias("source"), F.first("prefix").alias("prefix"))
+        F.min(_identity()).alias("source"), F.first("prefix").alias("prefix"), F.first("parity").alias("parity"))
     sets = stored(sets.withColumn("group_key", F.xxhash64("prefix")), "similar-sets")
     groups = sets.groupBy("n_shingles", "group_key").agg(F.min("unit").alias("grp"), F.count("*").alias("members"))
     units = sets.join(stored(groups, "similar-groups"), ["n_shingles", "group_key"])
@@ -244,7 +262,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     classed = stored(sets.select("unit", "source").join(classes, "unit", "left").select(
         "unit", "source", F.coalesce("component", "unit").alias("component")), "similar-classes")
     first = classed.groupBy("component").agg(F.min("source").alias("first"))
-    return sketches.drop("prefix").join(classed.join(first, "component").select("unit", "first"), "unit", "left").select(
+    return sketches.drop("prefix", "parity").join(classed.join(first, "component").select("unit", "first"), "unit", "left").select(
         "doc_id", "text_hash", "n_shingles", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
         F.coalesce(_identity() == F.col("first"), F.lit(True)).alias("is_first"))
 
