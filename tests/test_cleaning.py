@@ -94,7 +94,7 @@ def test_csv_file_round_trip(spark, tmp_path):
 
 
 def test_clean_job_writes_nothing_on_a_bad_line(spark, tmp_path):
-    from tillsight.plans.retail import write_clean_lines
+    from tillsight.plans.retail import clean_retail_export
 
     cols = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country",
             "extract_date"]
@@ -107,6 +107,6 @@ def test_clean_job_writes_nothing_on_a_bad_line(spark, tmp_path):
      .write.parquet(str(data / "retail_lines.parquet")))
     out = tmp_path / "clean"
     with pytest.raises(PySparkException):
-        write_clean_lines(spark, str(data), str(out))
+        clean_retail_export(spark, str(data), str(out))
     assert not (out / "_SUCCESS").exists()
     assert not out.exists() or not list(out.glob("part-*"))

@@ -73,6 +73,21 @@ def test_accepted_lines(uploads):
     assert [r.invoice_date for r in old] == [datetime(2023, 1, 5, 10, 0), datetime(2023, 2, 6, 8, 5)]
 
 
+def test_unusual_csv_fields(spark):
+    # A made-up export: an empty first field, a very long quoted text, a line break inside quotes and a stray quote.
+    long_text = 'x""' * 50_000
+    text = (HEAD + "\r\n"
+            ",A1,MUG,2,2023-01-05 10:00:00,3.50,1,France\r\n"
+            f'5001,A2,"{long_text}",1,2023-01-05 10:00:00,1.25,2,France\r\n'
+            '5002,A3,"two\r\nlines, ""one"" field",1,2023-01-05 10:00:00,1.25,3,France\r\n'
+            '5003,A4,12" PLATE,1,2023-01-05 10:00:00,1.25,4,""\r\n')
+    rows = spark.createDataFrame([("odd.csv", bytearray(text.encode("latin-1")))], "path string, content binary")
+    report = validation_report(rows).first()
+    assert (report.status, report.lines_read, report.lines_kept) == ("accepted", 4, 4)
+    found = sorted((r.line_number, r.invoice, r.customer_id) for r in accepted_lines(rows).collect())
+    assert found == [(1, None, "1"), (2, "5001", "2"), (3, "5002", "3"), (4, "5003", "4")]
+
+
 def test_ingest_takes_each_path_once(spark, uploads):
     table = tempfile.mkdtemp(prefix="ingest-")
     first = uploads.filter(F.col("path").isin("in/a.csv", "in/bad_id.csv"))

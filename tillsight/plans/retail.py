@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import approx, cleaning, cohorts, funnel, history, reports, segments
 from tillsight.operators.metrics import as_reported_metrics, customer_metrics
 from tillsight.operators.rfm import rank_customers, reported, score_transactions
+from tillsight.sources.sinks import written_table
 from tillsight.sources.tables import RETAIL_REQUIRED, read_retail_lines
 
 CLEAN_OUTPUT = ("customer_id", "invoice", "invoice_date", "quantity", "price", "revenue",
@@ -29,14 +30,13 @@ def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_transactions(clean_lines(spark, data_dir))
 
 
-def clean_retail_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed purchase lines: returns, adjustments, guest and non-positive lines removed."""
-    return cleaning.clean_retail_lines(read_retail_lines(spark, data_dir)).select(*CLEAN_OUTPUT)
+def clean_retail_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write typed purchase lines, without returns, adjustments, guest and non-positive lines, as a new table.
 
-
-def write_clean_lines(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the cleaned lines as a Parquet table; a bad line fails the job and nothing is committed."""
-    clean_retail_export(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    A bad line fails the job and nothing is committed.
+    """
+    clean = cleaning.clean_retail_lines(read_retail_lines(spark, data_dir)).select(*CLEAN_OUTPUT)
+    return written_table(clean, "clean-retail-lines", out_path)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,9 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(read_retail_lines(spark, data_dir))
 
 
-def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every retail customer scored 1-5 on recency, frequency and monetary value, with a segment."""
-    return reported(scored_customers(spark, data_dir))
+def rfm_segmentation(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every retail customer, scored 1-5 on recency, frequency and monetary value, with a segment, as a new table."""
+    return written_table(reported(scored_customers(spark, data_dir)), "scored-customers", out_path)
 
 
 def customer_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,13 +97,18 @@ def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_report(read_uploads(spark, data_dir))
 
 
-def ingest_uploaded_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned lines of all accepted uploaded files."""
-    return accepted_lines(read_uploads(spark, data_dir))
+def ingest_uploaded_exports(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Append the lines of files not yet taken to the table in ``table_dir`` and return all its lines.
+
+    Without ``table_dir`` the table is new, under the session's shared checkpoint folder.
+    """
+    table_dir = table_dir or f"{checkpoint_dir(spark).rstrip('/')}/uploaded-lines-{uuid.uuid4().hex}"
+    ingest_uploads(spark, read_uploads(spark, data_dir), table_dir)
+    return read_ingested(spark, table_dir)
 
 
 def _upload_tx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_uploaded_exports(spark, data_dir)
+    return accepted_lines(read_uploads(spark, data_dir))
 
 
 def rfm_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,4 +182,4 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     if done is None:
         return lines.limit(0).drop("batch")
     batches = done.select("batch").distinct()
-    return lines.join(F.broadcast(batches), "batch", "left_semi").drop("batch")  # one row per run
+    return lines.join(batches, "batch", "left_semi").drop("batch")

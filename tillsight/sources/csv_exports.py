@@ -11,7 +11,7 @@ def read_sales_csv(spark: SparkSession, *paths: str, encoding: str = "ISO-8859-1
     """Raw export lines from CSV files with a header; all fields stay text.
 
     Files are decoded as Latin-1 by default; a doubled quote inside a quoted
-    field is a literal quote. No schema is inferred, so every column is a
+    field is a literal quote, and a line break there belongs to the field. No schema is inferred, so every column is a
     string until cleaning types it, and an empty field is null.
     """
     return (
@@ -19,7 +19,7 @@ def read_sales_csv(spark: SparkSession, *paths: str, encoding: str = "ISO-8859-1
         .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .option("inferSchema", False)
         .csv(list(paths))
     )

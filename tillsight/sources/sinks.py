@@ -1,4 +1,4 @@
-"""Writing results: one named CSV file per folder, on any Hadoop-compatible file system."""
+"""Writing results: Parquet tables and single named CSV files, on any Hadoop-compatible file system."""
 
 from __future__ import annotations
 
@@ -6,6 +6,20 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from tillsight.session import checkpoint_dir
+
+
+def written_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return it as read back.
+
+    Without ``path`` the table is a new folder, starting with ``name``, under the session's shared checkpoint folder. An
+    existing table is never touched: the write fails if ``path`` exists.
+    """
+    spark = df.sparkSession
+    path = path or f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 def _fs_path(spark, path: str):
     jvm = spark.sparkContext._jvm
@@ -19,17 +33,17 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
 
     Spark writes a folder of part files; the rows go through one writer task
     into a staging folder made for this call, whose single part file is then
-    renamed to ``folder/file_name`` and the staging folder removed.
+    renamed to ``folder/file_name`` and the staging folder removed. Fails if the file exists.
     """
     spark = df.sparkSession
+    fs, target = _fs_path(spark, f"{folder.rstrip('/')}/{file_name}")
+    if fs.exists(target):
+        raise FileExistsError(target.toString())
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (df.coalesce(1).write.option("header", True).option("escape", '"').option("encoding", "UTF-8")
      .mode("errorifexists").csv(staging))
-    fs, staging_path = _fs_path(spark, staging)
+    _, staging_path = _fs_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    _, target = _fs_path(spark, f"{folder.rstrip('/')}/{file_name}")
-    if fs.exists(target):
-        fs.delete(target, False)
     fs.rename(parts[0], target)
     fs.delete(staging_path, True)
     return target.toString()

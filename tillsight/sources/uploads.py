@@ -3,8 +3,8 @@
 Each file's bytes are decoded as Latin-1 and split into lines; the header
 line is parsed on the file's own row, so header positions travel with the
 lines without any join, and the data lines are exploded with their 1-based
-line number. Fields are split by a regular expression that honours quoted
-fields with commas and doubled quotes, so any number of columns is accepted.
+line number. Records and fields are cut by regular expressions that honour
+quoted fields with commas, line breaks and doubled quotes; any number of columns is accepted.
 """
 
 from __future__ import annotations
@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import REQUIRED_COLUMNS, normalize_header_column
 
-# A CSV field: a quoted field with doubled quotes inside, or a run of non-commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A CSV field: a quoted field with doubled quotes inside, or a run without commas and line ends. No part gives
+# back what it has matched, so long fields need neither stack nor retries.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|[^,\n]*+)'
+# A record with the line end that closes it.
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 # Path endings of spreadsheet workbooks, which are not read as CSV.
 WORKBOOK_SUFFIXES = (".xlsx", ".xls")
 # First bytes of a zip archive, the container of a modern workbook.
@@ -26,9 +29,15 @@ MISSING_COLUMN = "missing_column"
 EMPTY = "empty"
 
 
-def csv_fields(line: Column) -> Column:
-    """A CSV line as an array of field values; empty fields are null."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+def csv_records(text: Column) -> Column:
+    """CSV text as an array of records, without their line ends (LF or CRLF); the last one is empty."""
+    found = F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    return F.transform(found, lambda r: F.when(r.endswith("\r"), F.substring(r, F.lit(1), F.length(r) - 1)).otherwise(r))
+
+
+def csv_fields(record: Column) -> Column:
+    """A CSV record as an array of field values; empty fields are null."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -55,7 +64,7 @@ def decoded_files(uploads: DataFrame) -> DataFrame:
     required column, and is null otherwise, so exploding it needs no filter
     that the optimizer could copy below the decoding step.
     """
-    text_lines = F.split(F.decode(F.col("content"), "ISO-8859-1"), r"\r?\n")
+    text_lines = csv_records(F.decode(F.col("content"), "ISO-8859-1"))
     files = uploads.select(
         "path",
         is_unsupported(F.col("path"), F.col("content")).alias("unsupported"),

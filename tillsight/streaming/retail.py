@@ -6,8 +6,9 @@ Streaming's file source in arrival order. Each micro-batch is handed to a
 :class:`~tillsight.streaming.store.BatchLog`, so a restart from the stream's
 checkpoint neither loses nor repeats a batch.
 
-Lines are cleaned by the batch rules; a line that the batch job would fail on
-is set aside with its reason instead of stopping the stream.
+Lines are cleaned by the batch rules. A line that the batch job would fail on
+is set aside with its reason by the job that writes clean lines; the other jobs
+stop there, before the batch is committed, so that no line is lost.
 
 State per job:
 
@@ -77,8 +78,8 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _clean(batch: DataFrame) -> DataFrame:
-    """Kept lines with only the typed purchase fields; lines the batch job would fail on are left out."""
-    return kept_lines(tag_lines(retail_as_export(batch)))
+    """Kept lines with only the typed purchase fields; a bad id, number or date fails the batch."""
+    return kept_lines(tag_lines(retail_as_export(batch), fail_on_error=True))
 
 
 class CleanLines:
