@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.rfm import reported, score_customers
-from tillsight.streaming.retail import METRICS_SCHEMA, _clean, merge_metrics
+from tillsight.streaming.retail import METRICS_SCHEMA, clean_batch, merge_metrics
 from tillsight.streaming.store import BatchLog
 
 DATES_SCHEMA = "extract_date date"
@@ -49,7 +49,7 @@ def refresh_customer_metrics(spark: SparkSession, landed: DataFrame, store_dir:
         batch = landed.filter(F.col("extract_date").isin(chunk))
 
         def write(folder: str, batch=batch, chunk=chunk) -> None:
-            merge_metrics(spark, log, _clean(batch), folder)
+            merge_metrics(spark, log, clean_batch(batch, folder), folder)
             spark.createDataFrame([(d,) for d in chunk], DATES_SCHEMA).write.parquet(f"{folder}/dates")
 
         log.run_once(batch_id, write)

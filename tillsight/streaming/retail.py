@@ -7,8 +7,8 @@ Streaming's file source in arrival order. Each micro-batch is handed to a
 checkpoint neither loses nor repeats a batch.
 
 Lines are cleaned by the batch rules. A line that the batch job would fail on
-is set aside with its reason by the job that writes clean lines; the other jobs
-stop there, before the batch is committed, so that no line is lost.
+is set aside in the batch's quarantine table, with its raw values and a reason,
+instead of stopping the stream.
 
 State per job:
 
@@ -77,33 +77,36 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _clean(batch: DataFrame) -> DataFrame:
-    """Kept lines with only the typed purchase fields; a bad id, number or date fails the batch."""
-    return kept_lines(tag_lines(retail_as_export(batch), fail_on_error=True))
+def clean_batch(batch: DataFrame, folder: str, passthrough=()) -> DataFrame:
+    """Kept lines of a batch; those with a bad id, number or date go to ``folder``/quarantine with the reason."""
+    tagged = tag_lines(retail_as_export(batch))
+    bad = tagged.filter(F.col("clean_tag").isin(*ERROR_TAGS))
+    bad.select(*[F.col("invoicedate").alias(c) if c == "invoice_date" else F.col(c) for c in RETAIL_COLUMNS],
+               F.col("clean_tag").alias("reason")).write.parquet(f"{folder}/quarantine")
+    return kept_lines(tagged, passthrough=list(passthrough))
 
 
-class CleanLines:
-    """Cleaned lines appended per batch; unparseable lines quarantined with a reason."""
+class RetailJob:
+    """A job's batch log, and the lines its batches have set aside."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
         self.log = BatchLog(spark, out_dir)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        def write(folder: str) -> None:
-            tagged = tag_lines(retail_as_export(batch))
-            kept_lines(tagged, passthrough=list(RETAIL_PASSTHROUGH)).write.parquet(f"{folder}/clean")
-            bad = tagged.filter(F.col("clean_tag").isin(*ERROR_TAGS))
-            bad.select(*[F.col("invoicedate").alias(c) if c == "invoice_date" else F.col(c) for c in RETAIL_COLUMNS],
-                       F.col("clean_tag").alias("reason")).write.parquet(f"{folder}/quarantine")
+    def quarantine(self) -> DataFrame:
+        return self.log.read("quarantine", QUARANTINE_SCHEMA)
 
-        self.log.run_once(batch_id, write)
+
+class CleanLines(RetailJob):
+    """Cleaned lines appended per batch; unparseable lines quarantined with a reason."""
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.run_once(
+            batch_id, lambda folder: clean_batch(batch, folder, RETAIL_PASSTHROUGH).write.parquet(f"{folder}/clean"))
 
     def result(self) -> DataFrame:
         return self.log.read("clean", CLEAN_SCHEMA)
 
-    def quarantine(self) -> DataFrame:
-        return self.log.read("quarantine", QUARANTINE_SCHEMA)
-
 
 def merge_metrics(spark: SparkSession, log: BatchLog, clean: DataFrame, folder: str) -> DataFrame:
     """Write this batch's new invoice pairs and merged metrics under ``folder``; return the metrics."""
@@ -127,15 +130,11 @@ def merge_metrics(spark: SparkSession, log: BatchLog, clean: DataFrame, folder:
     return spark.read.schema(METRICS_SCHEMA).parquet(f"{folder}/metrics")
 
 
-class CustomerMetrics:
+class CustomerMetrics(RetailJob):
     """Per-customer latest purchase, distinct invoices and revenue, merged batch by batch."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.log = BatchLog(spark, out_dir)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.run_once(batch_id, lambda folder: merge_metrics(self.spark, self.log, _clean(batch), folder))
+        self.log.run_once(batch_id, lambda folder: merge_metrics(self.spark, self.log, clean_batch(batch, folder), folder))
 
     def result(self) -> DataFrame:
         return self.log.read_last("metrics", METRICS_SCHEMA).select(
@@ -148,7 +147,7 @@ class RfmSegments(CustomerMetrics):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         def write(folder: str) -> None:
-            metrics = merge_metrics(self.spark, self.log, _clean(batch), folder)
+            metrics = merge_metrics(self.spark, self.log, clean_batch(batch, folder), folder)
             reported(score_customers(metrics)).write.parquet(f"{folder}/scored")
 
         self.log.run_once(batch_id, write)
@@ -157,17 +156,13 @@ class RfmSegments(CustomerMetrics):
         return self.log.read_last("scored", SCORED_SCHEMA)
 
 
-class CohortCounts:
+class CohortCounts(RetailJob):
     """Cohort activity counts recomputed after each batch from the distinct (customer, month) pairs."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.log = BatchLog(spark, out_dir)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         def write(folder: str) -> None:
             seen = self.log.read("months", MONTHS_SCHEMA)
-            months = _clean(batch).select("customer_id", month_start(F.col("invoice_date")).alias("order_month"))
+            months = clean_batch(batch, folder).select("customer_id", month_start(F.col("invoice_date")).alias("order_month"))
             months.distinct().join(seen, ["customer_id", "order_month"], "left_anti").write.parquet(f"{folder}/months")
             every = seen.unionByName(self.spark.read.schema(MONTHS_SCHEMA).parquet(f"{folder}/months"))
             as_lines = every.select("customer_id", F.col("order_month").cast("timestamp_ntz").alias("invoice_date"))
@@ -179,18 +174,14 @@ class CohortCounts:
         return self.log.read_last("counts", COUNTS_SCHEMA)
 
 
-class SecondPurchase:
+class SecondPurchase(RetailJob):
     """Each customer's two earliest distinct purchase days, kept current batch by batch."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.log = BatchLog(spark, out_dir)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         def write(folder: str) -> None:
             old = self.log.read_last("first_days", FIRST_DAYS_SCHEMA)
             known = old.select("customer_id", F.explode(F.array("first_date", "second_date")).alias("order_date"))
-            days = _clean(batch).select("customer_id", F.to_date("invoice_date").alias("order_date"))
+            days = clean_batch(batch, folder).select("customer_id", F.to_date("invoice_date").alias("order_date"))
             every = known.filter(F.col("order_date").isNotNull()).unionByName(days).distinct()
             order = Window.partitionBy("customer_id").orderBy("order_date")
             two = every.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= 2)
