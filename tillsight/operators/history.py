@@ -71,3 +71,11 @@ def segment_trend_monthly(tx: DataFrame, use_window: bool | None = None) -> Data
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.sum("monetary").cast("double").alias("revenue"),
     )
+
+
+def segment_revenue_trend(tx: DataFrame, scored: DataFrame) -> DataFrame:
+    """Monthly revenue of each segment's customers, each in the segment that ``scored`` gives for all months."""
+    monthly = tx.groupBy("customer_id", month_start(F.col("invoice_date")).alias("month")).agg(
+        F.sum("revenue").alias("_spend"))
+    return monthly.join(scored.select("customer_id", "segment"), "customer_id").groupBy("month", "segment").agg(
+        F.sum("_spend").cast("double").alias("revenue"))

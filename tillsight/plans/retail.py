@@ -177,6 +177,12 @@ def segment_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.segment_trend_monthly(clean_lines(spark, data_dir))
 
 
+def segment_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by segment, with every customer in the segment they hold at the end of the data."""
+    tx = clean_lines(spark, data_dir)
+    return history.segment_revenue_trend(tx, score_transactions(tx))
+
+
 def union_extracts(*extracts: DataFrame) -> DataFrame:
     """Append raw extracts with differently spelled headers into one raw table."""
     return cleaning.union_extracts(*extracts)
