@@ -210,6 +210,29 @@ def test_language_model_counts_and_gains_from_context(docs, no_docs, rows):
     assert language_model.score_documents(no_docs, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize(("chunk_bytes", "part_tokens"), [(8 << 20, 1 << 18), (2000, 20)])
+def test_language_model_has_a_context_for_every_word(docs, rows, monkeypatch, chunk_bytes, part_tokens):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(language_model, "PART_TOKENS", part_tokens)
+    texts = [(i, ["<", *words((t or "").translate(LOWER)), ">"]) for i, t, _ in rows]
+    trained = [t for i, t in texts if i is not None and i % 5 != 0]
+    counts = collections.Counter(w for t in trained for w in t[1:])
+    before = collections.Counter(w for t in trained for w in t[:-1])
+    pairs = collections.Counter(p for t in trained for p in itertools.pairwise(t))
+    followers = collections.Counter(w for w, _ in pairs)
+    n = sum(counts.values())
+
+    def chance(last, word):
+        root = (counts[word] + 1) / (n + len(counts) + 1)
+        if not before[last]:
+            return root
+        return (max(pairs[last, word] - 0.5, 0) + 0.5 * followers[last] * root) / before[last]
+
+    expected = [(i, round(sum(math.log10(chance(*p)) for p in itertools.pairwise(t)), 6)) for i, t in texts]
+    found = language_model.score_documents(docs, F.col("doc_id") % 5 != 0).select("doc_id", "score").collect()
+    assert ordered((i, round(score, 6)) for i, score in found) == ordered(expected)
+
+
 def test_chain_marginals_equal_enumeration():
     draw = np.random.default_rng(0)
     model = toxicity.ToxicityTagger(np.zeros(toxicity.BUCKETS), 0.0, draw.normal(size=(2, 2)))

@@ -1,16 +1,18 @@
 """A backoff language model of words, counted over a whole corpus and used where the texts are.
 
-The model is a weighted automaton. Every frequent word is a state, with an arc for each frequent word seen after it. Where no
-arc fits, a failure arc with the state's backoff weight leads to the root, which has an arc for every word. A text is
+The model is a weighted automaton. Every word is a state, with an arc for each word seen after it. What absolute discounting
+takes from the arcs goes to a failure arc, whose backoff weight leads to the root; the root has an arc for every word. A text is
 read once from left to right; its log-probability is the sum along its path.
 
-Neither the corpus nor the model fits one machine. Texts are dealt into chunks, each chunk counts its own words, and the
-totals return only to the chunks that asked for them.
+Neither the corpus nor the model fits one machine. Texts are gathered into chunks, and each chunk counts its own states and arcs.
+States are dealt into buckets that add up the counts of all chunks, and each chunk gets back the totals of what it asked for, in
+the order in which it asked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.sql_text import stored
-from tillsight.llm.tokens import Words, slices
+from tillsight.llm.tokens import Words, mix, slices
 
-CHUNK_BYTES = 20 << 20
-STATE_SHARE = 1 / 65536  # of all tokens that a word needs to be a state; so there are at most 65536
-MIN_ARC_COUNT = 3
+CHUNK_BYTES = 8 << 20
+BUCKET_CHUNKS = 2  # a bucket adds up about as many arcs as so many chunks have
+PART_TOKENS = 1 << 18  # a word that occurs more often has its arcs dealt over several buckets
 DISCOUNT = 0.5
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand for the start and the end of a text among word hashes
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with ``END`` after every text, and where each text's tokens start."""
-    return np.insert(words.hashes(), words.first[1:], END), words.first + np.arange(len(words.first))
-
-
-def _before(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    before = np.append(BEGIN, tokens[:-1])
-    before[first[:-1]] = BEGIN
-    return before
+    """Word hashes with ``END`` after every text, and how many tokens each text has."""
+    return np.insert(words.hashes(), words.first[1:], END), np.diff(words.first) + 1
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -46,39 +43,155 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def _counted(chunks: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``key, total, chunks``: how often keys occur in training texts, and the chunks where they occur at all.
+def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary column whose row ``i`` holds ``values[cuts[i]:cuts[i + 1]]``."""
+    offsets = (cuts * values.itemsize).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def _joined(column: pa.ChunkedArray | pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows of a binary column end to end, and the cuts between the rows."""
+    column = column.cast(pa.large_binary())
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8)
+    size = np.dtype(kind).itemsize
+    values = np.frombuffer(data, kind, (at[-1] - at[0]) // size, at[0]) if at[-1] > at[0] else np.zeros(0, kind)
+    return values, (at - at[0]) // size
+
 
-    ``keys_of(tokens, first)`` gives the keys of a run of texts and the token each belongs to.
+@dataclass
+class _Chunk:
+    """Texts as positions in their own ascending list of word hashes, with the states and arcs on their paths.
+
+    A state is a word or one part of a frequent word's arcs; ``word`` is the word it belongs to. States ascend by ``key``,
+    arcs by state and then by target. ``arc`` is the arc of each token.
     """
+
+    words: np.ndarray
+    tokens: np.ndarray
+    rows: pa.Table
+    first: np.ndarray
+    source: np.ndarray
+    key: np.ndarray
+    word: np.ndarray
+    is_first: np.ndarray
+    arc_state: np.ndarray
+    arc_target: np.ndarray
+    arc: np.ndarray
+
+
+def _sources(words: np.ndarray, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    begin = np.searchsorted(words, BEGIN)
+    source = np.append(begin, tokens[:-1]).astype(np.int32)
+    source[first] = begin
+    return source
+
+
+def _opened(words: bytes, tokens: bytes, rows: bytes) -> tuple[np.ndarray, np.ndarray, pa.Table, np.ndarray]:
+    table = pa.ipc.open_stream(rows).read_all()
+    length = table["n_tokens"].to_numpy()
+    places = np.frombuffer(pa.decompress(tokens, 4 * int(length.sum()), "zstd"), np.uint8).reshape(4, -1)
+    return np.frombuffer(words, np.uint64), np.ascontiguousarray(places.T).view("<i4")[:, 0], table, np.cumsum(length) - length
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, since each holds a whole chunk."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _chunk(row: dict, parts: tuple[np.ndarray, np.ndarray]) -> _Chunk:
+    words, tokens, rows, first = _opened(row["words"], row["tokens"], row["rows"])
+    source = _sources(words, tokens, first)
+    n_parts, at = np.ones(len(words), np.int64), _find(words, parts[0])
+    n_parts[at[at >= 0]] = parts[1][at >= 0]
+    word, start = np.repeat(np.arange(len(words)), n_parts), np.cumsum(n_parts) - n_parts
+    part = np.arange(len(word)) - start[word]
+    key = mix(words[word] + part.astype(np.uint64) * _STEP)
+    order = np.argsort(key)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    state = rank[start[source] + (words[tokens] % n_parts[source].astype(np.uint64)).astype(np.int64)]
+    arcs, arc = np.unique(state * len(words) + tokens, return_inverse=True)
+    return _Chunk(words, tokens, rows, first, source, key[order], word[order], part[order] == 0,
+                  arcs // len(words), arcs % len(words), arc)
+
+
+def _chunks(docs: DataFrame) -> DataFrame:
+    """``chunk, words, tokens, rows``: about ``CHUNK_BYTES`` of texts in each row, as word hashes, positions and other columns."""
+    size = CHUNK_BYTES
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, held = None, []
+        held, filled = [], 0
 
         def flush() -> pa.RecordBatch:
-            keys, trains = (np.concatenate(x) for x in zip(*held, strict=True))
-            found, which = np.unique(keys, return_inverse=True)
-            return pa.RecordBatch.from_pydict({"chunk": np.full(len(found), chunk, np.int32), "key": found.astype(np.int64),
-                                               "n": np.bincount(which, trains, minlength=len(found)).astype(np.int64)})
+            hashes, lengths, rows = zip(*held, strict=True)
+            words, tokens = np.unique(np.concatenate([*hashes, [BEGIN]]), return_inverse=True)
+            table = pa.Table.from_batches(rows).append_column("n_tokens", pa.array(np.concatenate(lengths).astype(np.int64)))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema) as writer:
+                writer.write_table(table)
+            places = tokens[:-1].astype("<i4").view(np.uint8).reshape(-1, 4).T  # the upper bytes are nearly all alike
+            return pa.RecordBatch.from_pydict({
+                "words": [words.tobytes()], "tokens": [pa.compress(places.tobytes(), "zstd", asbytes=True)],
+                "rows": [sink.getvalue().to_pybytes()]})
 
         for batch in batches:
-            of_row, training = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-            cuts = [0, *(np.flatnonzero(np.diff(of_row)) + 1).tolist(), len(of_row)]
-            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                if start == end:
-                    continue
-                if held and of_row[start] != chunk:
+            others = batch.drop_columns(["text"])
+            for row, to, words in slices(batch["text"]):
+                held.append((*_tokens(words), others.slice(row, to - row)))
+                filled += len(words.data)
+                if filled >= size:
                     yield flush()
-                    held = []
-                chunk = of_row[start]
-                for row, to, words in slices(batch.column(2)[start:end]):
-                    tokens, first = _tokens(words)
-                    keys, at = keys_of(tokens, first)
-                    held.append((keys, np.repeat(training[start + row:start + to], np.diff(first))[at]))
+                    held, filled = [], 0
         if held:
             yield flush()
 
-    counts = chunks.select("chunk", "__training", "text").mapInArrow(run, "chunk int, key long, n long")
-    return counts.groupBy("key").agg(F.sum("n").alias("total"), F.collect_set("chunk").alias("chunks"))
+    found = docs.mapInArrow(run, "words binary, tokens binary, rows binary")
+    return stored(found.select(F.monotonically_increasing_id().alias("chunk"), "*"), "language-chunks")
+
+
+def _parts(chunks: DataFrame, n_chunks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words that occur more than ``PART_TOKENS`` times, and how many parts each has. This only spreads the work."""
+    least = PART_TOKENS / n_chunks  # a word that is rarer in every chunk can't reach PART_TOKENS
+
+    def count(row: dict) -> pa.RecordBatch:
+        words, tokens, _, first = _opened(**row)
+        n = np.bincount(_sources(words, tokens, first), minlength=len(words))
+        return pa.RecordBatch.from_pydict({"key": words[n >= least].astype(np.int64), "n": n[n >= least]})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(count, _rows(batches))
+
+    counts = chunks.select("words", "tokens", "rows").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") > PART_TOKENS).toArrow()
+    return found["key"].to_numpy().astype(np.uint64), -(-found["n"].to_numpy() // PART_TOKENS)
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Totals of one bucket's states and arcs, for each chunk in its own order.
+
+    ``totals`` and ``kinds`` tell how often a state's word was seen and how many arcs leave the state. ``n`` and ``v`` are the
+    bucket's tokens and words, in one row.
+    """
+    (keys, state_cuts), (targets, arc_cuts) = (_joined(asked[c], np.uint64) for c in ("keys", "targets"))
+    seen, fan, taken = (_joined(asked[c], np.uint32)[0] for c in ("seen", "fan", "taken"))
+    found, state = np.unique(keys, return_inverse=True)
+    totals = np.bincount(state, seen, len(found)).astype(np.int64)
+    arcs, arc = np.unique(mix(np.repeat(keys, fan) * _STEP + targets), return_inverse=True)
+    arc_totals = np.bincount(arc, taken, len(arcs)).astype(np.int64)
+    leaves = np.zeros(len(arcs), np.int64)
+    leaves[arc] = np.repeat(state, fan)
+    kinds = np.bincount(leaves[arc_totals > 0], minlength=len(found))
+    counted = totals[found != mix(np.array([BEGIN]))]
+    once = np.arange(len(asked)) == 0
+    return pa.table({
+        "chunk": asked["chunk"], "bucket": asked["bucket"], "totals": _cut(totals[state], state_cuts),
+        "kinds": _cut(kinds[state], state_cuts), "arcs": _cut(arc_totals[arc], arc_cuts),
+        "n": once * counted.sum(), "v": once * np.count_nonzero(counted)})
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -87,66 +200,55 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     The model learns from the rows where ``training`` holds. Tokens are the words, A-Z lower-cased, and an end.
     Added columns: ``n_tokens``; ``n_known``, those seen in training; ``train_tokens``; ``base_score``, by
     add-one smoothed word counts alone; ``score``, by the automaton. A null or empty text is just an end. Repeated rows count and
-    score each. Columns named like the added ones, or ``chunk``, are replaced.
+    score each. Columns named like the added ones are replaced.
     """
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    docs = docs.withColumn("__training", F.coalesce(training, F.lit(False))).drop(*added, "chunk")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_chunks = -(-size // CHUNK_BYTES) or 1
-    dealt = docs.withColumn(
-        "chunk", F.pmod(F.xxhash64(F.lit(3), "text", *[c for c in docs.columns if c != "text"]), F.lit(n_chunks)).cast("int"))
-    chunks = stored(dealt.repartition(n_chunks, "chunk").sortWithinPartitions("chunk"), "language-chunks")
-
-    words = stored(_counted(chunks, lambda tokens, first: (tokens, np.arange(len(tokens)))), "language-words")
-    n, v, texts = (x or 0 for x in words.where("total > 0").agg(
-        F.sum("total"), F.count("*"), F.max(F.when(F.col("key") == int(END), F.col("total")))).first())
-    # at most 1 / STATE_SHARE rows, whatever the corpus
-    frequent = words.where((F.col("total") > 0) & (F.col("total") >= n * STATE_SHARE)).select("key", "total").toArrow()
-    keys, totals = frequent["key"].to_numpy().astype(np.uint64), frequent["total"].to_numpy()
-    keys, totals = np.append(keys, BEGIN), np.append(totals, texts)
-    order = np.argsort(keys)
-    states = docs.sparkSession.sparkContext.broadcast((keys[order], totals[order]))
-
-    def arcs_of(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = states.value[0]
-        source, target = _find(known, _before(tokens, first)), _find(known, tokens)
-        at = np.flatnonzero((source >= 0) & (target >= 0))
-        return source[at] * len(known) + target[at], at
-
-    arcs = stored(_counted(chunks, arcs_of).where(F.col("total") >= MIN_ARC_COUNT), "language-arcs")
-    taken = arcs.groupBy(F.expr(f"cast(key div {len(keys)} as int)").alias("state")).agg(
-        F.sum(F.col("total") - DISCOUNT).alias("mass")).toArrow()
-    backoff = np.ones(len(keys))
-    backoff[taken["state"].to_numpy()] -= taken["mass"].to_numpy() / totals[order][taken["state"].to_numpy()]
-    backoff = docs.sparkSession.sparkContext.broadcast(backoff)
-
+    docs = docs.withColumn("__training", F.coalesce(training, F.lit(False))).drop(*added)
     kept = [f for f in docs.schema.fields if f.name not in ("text", "__training")]
+    chunks = _chunks(docs)
+    n_chunks = max(1, chunks.count())
+    n_buckets = -(-n_chunks // BUCKET_CHUNKS)
+    parts = docs.sparkSession.sparkContext.broadcast(_parts(chunks, n_chunks))
+
+    def ask(row: dict) -> pa.RecordBatch:
+        c = _chunk(row, parts.value)
+        trained = np.repeat(c.rows["__training"].to_numpy(), c.rows["n_tokens"].to_numpy())
+        seen = np.bincount(c.tokens, trained, len(c.words))
+        seen[np.searchsorted(c.words, BEGIN)] = np.count_nonzero(trained[c.first])
+        bucket = ((c.key >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
+        buckets, cuts = np.unique(bucket, return_index=True)
+        cuts = np.append(cuts, len(bucket))
+        arc_cuts = np.searchsorted(c.arc_state, cuts)
+        return pa.RecordBatch.from_pydict({
+            "chunk": np.full(len(buckets), row["chunk"]), "bucket": buckets, "keys": _cut(c.key, cuts),
+            "seen": _cut((seen[c.word] * c.is_first).astype(np.uint32), cuts),
+            "fan": _cut(np.bincount(c.arc_state, minlength=len(c.key)).astype(np.uint32), cuts),
+            "targets": _cut(c.words[c.arc_target], arc_cuts),
+            "taken": _cut(np.bincount(c.arc, trained, len(c.arc_state)).astype(np.uint32), arc_cuts)})
+
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(ask, _rows(batches))  # a call of its own frees each chunk before the next is opened
+
+    asked = chunks.mapInArrow(
+        ask_all, "chunk long, bucket long, keys binary, seen binary, fan binary, targets binary, taken binary")
+    answers = stored(asked.groupBy("bucket").applyInArrow(
+        _add_up, "chunk long, bucket long, totals binary, kinds binary, arcs binary, n long, v long"), "language-counts")
+    n, v = (x or 0 for x in answers.agg(F.sum("n"), F.sum("v")).first())
 
     def read(texts: pa.Table, model: pa.Table) -> pa.Table:
-        is_arc = model["is_arc"].to_numpy()
-        key, total = model["key"].to_numpy(), model["total"].to_numpy()
-        (word_keys, word_totals), (arc_keys, arc_totals) = (
-            (k[o], t[o]) for k, t in ((key[~is_arc].astype(np.uint64), total[~is_arc]), (key[is_arc], total[is_arc])) for o in [np.argsort(k)])
-        known, seen = states.value
-        out = {c: [] for c in added}
-        for _, _, words in slices(texts["text"].combine_chunks()):
-            tokens, first = _tokens(words)
-            count = word_totals[_find(word_keys, tokens)]
-            root = (count + 1) / (n + v + 1)
-            state = _find(known, _before(tokens, first))
-            arc = _find(arc_keys, np.where(state >= 0, state * len(known) + _find(known, tokens), -1))
-            arc[(state < 0) | (_find(known, tokens) < 0)] = -1
-            chance = np.where(state >= 0, backoff.value[state], 1.0) * root
-            on = np.flatnonzero(arc >= 0)
-            chance[on] += (arc_totals[arc[on]] - DISCOUNT) / seen[state[on]]
-            for name, values in (("n_tokens", np.ones(len(tokens), np.int64)), ("n_known", (count > 0).astype(np.int64)),
-                                 ("base_score", np.log10(root)), ("score", np.log10(chance))):
-                out[name].append(np.add.reduceat(values, first[:-1]))
-            out["train_tokens"].append(np.full(len(first) - 1, n, np.int64))
-        return pa.table({**{f.name: texts[f.name] for f in kept}, **{c: np.concatenate(x) for c, x in out.items()}})
-
-    asked = words.select(F.explode("chunks").alias("chunk"), F.lit(False).alias("is_arc"), "key", "total").union(
-        arcs.select(F.explode("chunks").alias("chunk"), F.lit(True).alias("is_arc"), "key", "total"))
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return chunks.drop("__training").groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
-        read, f"{columns}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        c = _chunk(texts.to_pylist()[0], parts.value)
+        model = model.sort_by("bucket")
+        totals, kinds, arcs = (_joined(model[x], np.int64)[0] for x in ("totals", "kinds", "arcs"))
+        seen, kinds = (np.bincount(c.word, x, len(c.words)) for x in (totals, kinds))
+        count, before = seen[c.tokens], seen[c.source]
+        root = (count + 1) / (n + v + 1)
+        taken = np.maximum(arcs[c.arc] - DISCOUNT, 0) + DISCOUNT * kinds[c.source] * root
+        chance = np.where(before > 0, taken / np.maximum(before, 1), root)
+        scores = {"n_known": (count > 0).astype(np.int64), "base_score": np.log10(root), "score": np.log10(chance)}
+        out = {name: np.add.reduceat(values, c.first) for name, values in scores.items()}
+        out |= {"n_tokens": c.rows["n_tokens"], "train_tokens": np.full(len(c.first), n, np.int64)}
+        return pa.table({**{f.name: c.rows[f.name] for f in kept}, **{x: out[x] for x in added}})
+
+    columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
+    return chunks.groupBy("chunk").cogroup(answers.drop("n", "v").groupBy("chunk")).applyInArrow(
+        read, f"{columns}n_tokens long, n_known long, train_tokens long, base_score double, score double")
