@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place all documents in training sequences."""
-    return packing.pack_documents(docs)
+    """Place all documents in training sequences, with the text of every piece."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillsight.llm import (
     chat, language_model, line_dedup, mixing, packing, quality_classifier, quality_rules, similarity_join, topk, toxicity,
 )
@@ -161,6 +162,15 @@ def test_packed_sequences_hold_every_word_once(docs, no_docs, rows):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+def test_packed_pieces_make_up_the_texts(spark, docs, rows):
+    placed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert all(len(words(r.text)) == r.length for r in placed)
+    long = sorted((r for r in placed if r.doc_id == 207), key=lambda r: r.start)
+    assert len(long) == 2
+    found = ["".join(r.text for r in long), *(r.text for r in placed if r.doc_id != 207)]
+    assert sorted(found) == sorted(t for _, t, _ in rows if words(t))
+
+
 def test_chat_windows_read_back(spark):
     draw = random.Random(2)
     # made-up turns, some imitating the template's control strings

@@ -1,8 +1,8 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Documents are cut into pieces that fit the longest sequence. Pieces are dealt to shards by a hash, so a shard is a
-fair sample of all lengths and of bounded size, and each shard is packed in a task of its own. Only lengths travel,
-never text.
+fair sample of all lengths and of bounded size, and each shard is packed in a task of its own. Only lengths travel
+there; texts join their places afterwards, if they are wanted.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tillsight.llm.sql_text import row_key, word_count
 
 SHARD_PIECES = 20_000
+CAPACITIES = (512, 1024, 2048, 4096)
+_WORD_IN_PLACE = r"[ \t-\r]*[^ \t-\r]+(?:[ \t-\r]+\z)?"  # with the white space before it, and after the last one
 
 
 def sequence_cost(capacity: int) -> float:
@@ -70,8 +72,7 @@ def pieces_of(docs: DataFrame, size: Column, longest: int) -> DataFrame:
         F.least(F.lit(longest).cast("long"), F.col("size") - F.col("piece") * longest).alias("length"))
 
 
-def pack_documents(docs: DataFrame, capacities: Sequence[int] = (512, 1024, 2048, 4096),
-                   size: Column | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, size: Column | None = None) -> DataFrame:
     """Place every document of ``docs`` (``doc_id, text``) in training sequences.
 
     ``size`` is a document's number of tokens, by default its words. A document longer than the largest capacity is cut
@@ -81,16 +82,35 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = (512, 1024, 2048
     Returns ``shard, sequence, capacity, offset, doc_id, piece, start, length``: tokens ``start`` to
     ``start + length`` of the document stand at ``offset`` in the sequence that ``shard`` and ``sequence`` name.
     """
-    pieces = pieces_of(docs, word_count(F.col("text")) if size is None else size, max(capacities))
+    return _placed(docs, capacities, word_count(F.col("text")) if size is None else size).drop("key")
+
+
+def pack_texts(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
+    """The places that ``pack_documents`` gives, counted in words, with the ``text`` of each piece.
+
+    Texts keep their white space: the pieces of a document, end to end, are its text.
+    """
+    placed = _placed(docs, capacities, word_count(F.col("text")))
+    # repeated rows have a place each but share their text
+    texts = docs.select(row_key("doc_id", "text").alias("key"), "text").dropDuplicates(["key"])
+    whole = (F.col("start") == 0) & (F.col("length") < max(capacities))
+    in_place = F.regexp_extract_all("text", F.lit(_WORD_IN_PLACE), F.lit(0))
+    piece = F.array_join(F.slice(in_place, (F.col("start") + 1).cast("int"), F.col("length").cast("int")), "")
+    return placed.join(texts, "key").withColumn("text", F.when(whole, F.col("text")).otherwise(piece)).drop("key")
+
+
+def _placed(docs: DataFrame, capacities: Sequence[int], size: Column) -> DataFrame:
+    """What ``pack_documents`` returns, with the ``key`` of each document's row."""
+    pieces = pieces_of(docs, size, max(capacities))
     shards = max(1, -(-pieces.count() // SHARD_PIECES))
-    schema = ("shard long, sequence long, capacity long, offset long, doc_id long, piece long, start long, length long")
+    schema = ("shard long, sequence long, capacity long, offset long, doc_id long, piece long, start long, length long, key long")
 
     def pack_shard(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("key", "ascending"), ("piece", "ascending")])
         lengths = table["length"].to_numpy()
         bins, offsets, final = pack(lengths, capacities)
         return pa.table({"shard": table["shard"], "sequence": bins, "capacity": final[bins], "offset": offsets,
-                         **{c: table[c] for c in ("doc_id", "piece", "start", "length")}})
+                         **{c: table[c] for c in ("doc_id", "piece", "start", "length", "key")}})
 
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(F.lit(7), "key", "piece"), F.lit(shards)))
     return dealt.groupBy("shard").applyInArrow(pack_shard, schema)
