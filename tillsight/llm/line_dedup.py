@@ -2,7 +2,8 @@
 
 Lines travel as hashes with their document and position, range-partitioned by hash with a secondary sort
 by document and position. A line held by very many documents is thereby spread over several tasks and folded
-there before its holders meet. What comes back is a bitmap of kept lines per document, not text.
+there before its holders meet. A hash aggregation then finds the document that keeps the line, the one with the largest id;
+nothing depends on the order of the rows. What comes back is a bitmap of kept lines per document, not text.
 """
 
 from __future__ import annotations
