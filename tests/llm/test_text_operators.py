@@ -17,6 +17,7 @@ from tillsight.llm import (
 )
 from tillsight.llm.graph import components
 from tillsight.llm.tokens import slices
+from tillsight.llm.vectors import scaled_vectors
 
 SPACE = " \t\n\x0b\f\r"
 SHARED = "This made-up line stands in very many of the documents here."
@@ -194,14 +195,14 @@ def test_top_k_equals_comparing_all(spark):
     vectors = {i: [draw.uniform(-2, 2) for _ in range(5)] for i in range(70)} | {i: [1.0] * 5 for i in range(70, 90)}
     odd = [(200, None), (201, [1.0, None, 0.0, 0.0, 0.0]), (202, [math.nan] * 5), (203, [math.inf] * 5), (None, [1.0] * 5), (204, [])]
     table = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<double>")
-    found = topk.top_k(topk.scaled_vectors(table), F.col("vec_id") % 10 == 0, 7)
+    found = topk.top_k(scaled_vectors(table, 64), F.col("vec_id") % 10 == 0, 7)
     whole = {i: [math.floor(64 * x) for x in v] for i, v in vectors.items()}
     expected = []
     for q in range(0, 90, 10):
         best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:7]
         expected += [(q, n, i, -s) for n, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, found.collect())) == expected
-    assert topk.top_k(topk.scaled_vectors(table.limit(0)), F.col("vec_id") == 0).count() == 0
+    assert topk.top_k(scaled_vectors(table.limit(0), 64), F.col("vec_id") == 0).count() == 0
 
 
 def test_language_model_counts_and_gains_from_context(docs, no_docs, rows):

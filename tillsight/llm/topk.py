@@ -15,24 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.sql_text import stored
+from tillsight.llm.vectors import EXACT, whole_numbers
 
 QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
-EXACT = 1 << 53
 OWN = -np.iinfo(np.int64).max  # the score of a query's own row, below all others
 
 
-def scaled_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
-    """``vec_id`` and ``vector`` with every component x turned into ``floor(scale * x)``.
-
-    Rows with a null id, a null or empty vector, or a component that is null, not finite or beyond 32 bits after scaling
-    are left out.
-    """
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * scale) < float(1 << 31), F.lit(False)))
-    return vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & sound).select(
-        "vec_id", scaled.alias("vector"))
-
-
 def _block_of(id_column: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(id_column), F.lit(blocks).cast("long"))
 
@@ -41,57 +29,57 @@ def _packed(vectors: DataFrame, blocks: int) -> DataFrame:
     """Vectors dealt into blocks: a row per block and vector length with the ids, ascending, and the components."""
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
-        values = table["vector"].combine_chunks().flatten().to_numpy().astype(np.int32)
+        values = table["vector"].combine_chunks().flatten().to_numpy()
         return pa.table({"block": table["block"][:1], "width": table["width"][:1],
+                         "rows": pa.array([table["row"].to_numpy().tobytes()], pa.binary()),
                          "ids": pa.array([table["vec_id"].to_numpy().tobytes()], pa.binary()),
                          "data": pa.array([values.tobytes()], pa.binary())})
 
-    dealt = vectors.withColumns({"width": F.size("vector"), "block": _block_of("vec_id", blocks)})
-    return dealt.groupBy("block", "width").applyInArrow(pack, "block long, width int, ids binary, data binary")
+    dealt = vectors.withColumns({"width": F.size("vector"), "block": _block_of("row", blocks)})
+    return dealt.groupBy("block", "width").applyInArrow(pack, "block long, width int, rows binary, ids binary, data binary")
 
 
 def _pack_cutoffs(table: pa.Table) -> pa.Table:
     """The cutoffs of a block's queries, to travel with the block."""
     return pa.table({"q_block": table["q_block"][:1],
-                     "cut_ids": pa.array([table["query_id"].to_numpy().tobytes()], pa.binary()),
+                     "cut_rows": pa.array([table["query"].to_numpy().tobytes()], pa.binary()),
                      "cuts": pa.array([table["cutoff"].to_numpy().tobytes()], pa.binary())})
 
 
-def _scores(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of queries and candidates and their scores; a query's own row scores ``OWN``."""
-    width = row["width"]
-    q_ids, c_ids = (np.frombuffer(row[k], np.int64) for k in ("q_ids", "ids"))
-    q, c = (np.frombuffer(row[k], np.int32).reshape(-1, width).astype(np.int64) for k in ("q_data", "data"))
-    if int(np.abs(q).max()) * int(np.abs(c).max()) * width < EXACT:  # doubles then hold every sum exactly
-        scores = (q.astype(np.float64) @ c.T.astype(np.float64)).astype(np.int64)
-    else:
-        scores = q @ c.T
-    scores[q_ids[:, None] == c_ids[None, :]] = OWN
-    return q_ids, c_ids, scores
+def _scores(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the queries and their scores with all candidates; a query's own row scores ``OWN``."""
+    q_rows, c_rows = (np.frombuffer(row[k], np.int64) for k in ("q_rows", "rows"))
+    q, c = (np.frombuffer(row[k], np.float64).reshape(-1, row["width"]) for k in ("q_data", "data"))
+    if float(np.abs(q).max()) * float(np.abs(c).max()) * row["width"] < EXACT:  # doubles then hold every sum exactly
+        scores = (q @ c.T).astype(np.int64)
+    else:  # scores beyond 64 bits are reported as the largest or smallest number
+        scores = np.clip(whole_numbers(q) @ whole_numbers(c).T, OWN + 1, -OWN).astype(np.int64)
+    scores[q_rows[:, None] == c_rows[None, :]] = OWN
+    return q_rows, scores
 
 
 def _best_scores(row: dict, n: int) -> pa.RecordBatch:
     """The ``n`` best scores of each query in one meeting."""
-    q_ids, c_ids, scores = _scores(row)
-    n = min(n, len(c_ids))
-    best = np.partition(scores, len(c_ids) - n, axis=1)[:, len(c_ids) - n:].ravel()
-    return pa.RecordBatch.from_pydict({"query_id": np.repeat(q_ids, n)[best > OWN], "score": best[best > OWN]})
+    queries, scores = _scores(row)
+    n = min(n, scores.shape[1])
+    best = np.partition(scores, scores.shape[1] - n, axis=1)[:, scores.shape[1] - n:].ravel()
+    return pa.RecordBatch.from_pydict({"query": np.repeat(queries, n)[best > OWN], "score": best[best > OWN]})
 
 
 def _entries(row: dict, k: int) -> pa.RecordBatch:
     """The entries of one meeting that reach their query's cutoff, at most the ``k`` best of a query."""
-    q_ids, c_ids, scores = _scores(row)
-    cutoff = np.full(len(q_ids), OWN + 1)
-    if row["cut_ids"]:
-        ids, cuts = (np.frombuffer(row[x], np.int64) for x in ("cut_ids", "cuts"))
-        mine = np.isin(ids, q_ids)
-        cutoff[np.searchsorted(q_ids, ids[mine])] = cuts[mine]
+    queries, scores = _scores(row)
+    q_ids, c_ids = (np.frombuffer(row[x], np.int64) for x in ("q_ids", "ids"))
+    cutoff = np.full(len(queries), OWN + 1)
+    if row["cut_rows"]:
+        cut = dict(zip(*(np.frombuffer(row[x], np.int64).tolist() for x in ("cut_rows", "cuts")), strict=True))
+        cutoff = np.array([cut.get(q, OWN + 1) for q in queries.tolist()])
     reached = scores >= cutoff[:, None]
     for i in np.flatnonzero(reached.sum(axis=1) > k):  # candidates stand by id, so a stable sort breaks ties
         reached[i] = False
         reached[i, np.argsort(-scores[i], kind="stable")[:k]] = True
     q, c = np.nonzero(reached)
-    return pa.RecordBatch.from_pydict({"query_id": q_ids[q], "vec_id": c_ids[c], "score": scores[q, c]})
+    return pa.RecordBatch.from_pydict({"query": queries[q], "query_id": q_ids[q], "vec_id": c_ids[c], "score": scores[q, c]})
 
 
 def _each_row(work: Callable[[dict], pa.RecordBatch]) -> Callable:
@@ -105,31 +93,33 @@ def _each_row(work: Callable[[dict], pa.RecordBatch]) -> Callable:
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """Each query's ``k`` best other vectors: ``query_id, rank, vec_id, score``.
 
-    ``vectors`` has ids in ``vec_id`` and whole-number arrays in ``vector``. Every vector is a candidate for every
-    query but the one with its own id. Ties go to the smaller id; a query with fewer candidates gets all
-    of them. Vectors of different lengths don't meet. Of rows that repeat an id, the one with the largest vector counts.
+    ``vectors`` has ids in ``vec_id`` and arrays of whole numbers, held as doubles, in ``vector``. Every row is a candidate
+    for every query but itself, so rows that repeat an id count each. Ties go to the smaller id; a query with fewer
+    candidates gets all of them. Rows without an id take no part, and vectors of different lengths don't meet.
     """
-    vectors = stored(vectors.groupBy("vec_id").agg(F.max("vector").alias("vector")), "top-k-vectors")
+    vectors = vectors.where("vec_id is not null and size(vector) > 0").select(
+        F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("vec_id"), "vector")
+    vectors = stored(vectors, "top-k-vectors")
     blocks = max(1, -(-vectors.count() // CANDIDATE_BLOCK))
     query_blocks = max(1, -(-vectors.where(is_query).count() // QUERY_BLOCK))
     candidates = stored(_packed(vectors, blocks), "top-k-candidates")
     queries = stored(_packed(vectors.where(is_query), query_blocks).select(
-        F.col("block").alias("q_block"), "width", F.col("ids").alias("q_ids"), F.col("data").alias("q_data")), "top-k-queries")
+        F.col("block").alias("q_block"), "width", F.col("rows").alias("q_rows"), F.col("ids").alias("q_ids"), F.col("data").alias("q_data")), "top-k-queries")
 
     def meetings(asking: DataFrame) -> DataFrame:
         everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
         return asking.withColumn("block", everywhere).join(candidates, ["block", "width"])
 
     few = -(-k // blocks) + 1  # of each block, so that all blocks together give k
-    local = meetings(queries).mapInArrow(_each_row(lambda row: _best_scores(row, few)), "query_id long, score long")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
+    local = meetings(queries).mapInArrow(_each_row(lambda row: _best_scores(row, few)), "query long, score long")
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
     cutoffs = (
         local.withColumn("place", place).where(F.col("place") <= k)
-        .groupBy("query_id").agg(F.min("score").alias("cutoff"), F.count("*").alias("n")).where(F.col("n") == k)
-        .withColumn("q_block", _block_of("query_id", query_blocks))
-        .groupBy("q_block").applyInArrow(_pack_cutoffs, "q_block long, cut_ids binary, cuts binary")
+        .groupBy("query").agg(F.min("score").alias("cutoff"), F.count("*").alias("n")).where(F.col("n") == k)
+        .withColumn("q_block", _block_of("query", query_blocks))
+        .groupBy("q_block").applyInArrow(_pack_cutoffs, "q_block long, cut_rows binary, cuts binary")
     )
     reached = meetings(queries.join(cutoffs, "q_block", "left")).mapInArrow(
-        _each_row(lambda row: _entries(row, k)), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        _each_row(lambda row: _entries(row, k)), "query long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return reached.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
