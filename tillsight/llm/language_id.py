@@ -192,12 +192,15 @@ def train(texts: pa.Array, languages: list[str], epochs: int = 3, batch: int = 1
 def language_sample(docs: DataFrame, per_language: int = SAMPLE) -> tuple[pa.Array, list[str]]:
     """Texts and languages of at most ``per_language`` documents of each language in ``lang``, collected for training.
 
-    They are drawn by a hash of the text among rows with both values, so every run draws the same ones.
+    They are drawn by a hash of the text among rows with both values, so every run draws the same ones, and exact copies
+    count once. Only hashes are compared to find the last one drawn; texts move once they are chosen.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), F.length("text"))
-    drawn = docs.where("lang is not null and text is not null").select(
-        "lang", "text", F.row_number().over(order).alias("place")).where(F.col("place") <= per_language)
-    rows = drawn.orderBy("lang", "place").toArrow()
+    hashed = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("draw"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    last = hashed.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    last = last.groupBy("lang").agg(F.max("draw").alias("last"))
+    drawn = hashed.join(last, "lang").where(F.col("draw") <= F.col("last"))
+    rows = drawn.groupBy("lang", "draw").agg(F.max("text").alias("text")).orderBy("lang", "draw").toArrow()
     return rows["text"].combine_chunks(), rows["lang"].to_pylist()
 
 

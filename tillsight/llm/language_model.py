@@ -63,10 +63,10 @@ def _joined(column: pa.ChunkedArray | pa.Array, kind: type) -> tuple[np.ndarray,
 
 @dataclass
 class _Chunk:
-    """Texts as positions in their own ascending list of word hashes, with the states and arcs on their paths.
+    """Texts as positions in their own ascending list of word hashes, with the states on their paths.
 
-    A state is a word or one part of a frequent word's arcs; ``word`` is the word it belongs to. States ascend by ``key``,
-    arcs by state and then by target. ``arc`` is the arc of each token.
+    A state is a word or one part of a frequent word's arcs; ``word`` is the word it belongs to. States ascend by ``key``.
+    ``state`` is the state that each token is read in.
     """
 
     words: np.ndarray
@@ -77,9 +77,14 @@ class _Chunk:
     key: np.ndarray
     word: np.ndarray
     is_first: np.ndarray
-    arc_state: np.ndarray
-    arc_target: np.ndarray
-    arc: np.ndarray
+    state: np.ndarray
+
+    def arcs(self) -> np.ndarray:
+        """Each token's arc; a number that ascends by state and then by target."""
+        arcs = self.state.astype(np.int64)
+        arcs *= len(self.words)
+        arcs += self.tokens
+        return arcs
 
 
 def _sources(words: np.ndarray, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -89,18 +94,23 @@ def _sources(words: np.ndarray, tokens: np.ndarray, first: np.ndarray) -> np.nda
     return source
 
 
-def _opened(words: bytes, tokens: bytes, rows: bytes) -> tuple[np.ndarray, np.ndarray, pa.Table, np.ndarray]:
+def _opened(words: pa.Buffer, tokens: pa.Buffer, rows: pa.Buffer) -> tuple[np.ndarray, np.ndarray, pa.Table, np.ndarray]:
     table = pa.ipc.open_stream(rows).read_all()
     length = table["n_tokens"].to_numpy()
     places = np.frombuffer(pa.decompress(tokens, 4 * int(length.sum()), "zstd"), np.uint8).reshape(4, -1)
     return np.frombuffer(words, np.uint64), np.ascontiguousarray(places.T).view("<i4")[:, 0], table, np.cumsum(length) - length
 
 
+def _row(table: pa.RecordBatch | pa.Table, i: int) -> dict:
+    """One row; binary values are not copied."""
+    return {name: table[name][i].as_py() if name == "chunk" else table[name][i].as_buffer() for name in table.schema.names}
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Rows one by one, since each holds a whole chunk."""
     for batch in batches:
         for i in range(len(batch)):
-            yield batch.slice(i, 1).to_pylist()[0]
+            yield _row(batch, i)
 
 
 def _chunk(row: dict, parts: tuple[np.ndarray, np.ndarray]) -> _Chunk:
@@ -112,12 +122,12 @@ def _chunk(row: dict, parts: tuple[np.ndarray, np.ndarray]) -> _Chunk:
     part = np.arange(len(word)) - start[word]
     key = mix(words[word] + part.astype(np.uint64) * _STEP)
     order = np.argsort(key)
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    state = rank[start[source] + (words[tokens] % n_parts[source].astype(np.uint64)).astype(np.int64)]
-    arcs, arc = np.unique(state * len(words) + tokens, return_inverse=True)
-    return _Chunk(words, tokens, rows, first, source, key[order], word[order], part[order] == 0,
-                  arcs // len(words), arcs % len(words), arc)
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    state = rank[start][source]
+    split = np.flatnonzero((n_parts > 1)[source])  # few words have several parts
+    state[split] = rank[start[source[split]] + (words[tokens[split]] % n_parts[source[split]].astype(np.uint64)).astype(np.int64)]
+    return _Chunk(words, tokens, rows, first, source, key[order], word[order], part[order] == 0, state)
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
@@ -218,13 +228,21 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         bucket = ((c.key >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
         buckets, cuts = np.unique(bucket, return_index=True)
         cuts = np.append(cuts, len(bucket))
-        arc_cuts = np.searchsorted(c.arc_state, cuts)
+        arcs = c.arcs()
+        arcs *= 2
+        arcs += trained
+        arcs.sort()  # equal arcs lie together, and the last bit tells which of them are trained on
+        new = np.flatnonzero(np.diff(arcs >> 1, prepend=-1))
+        taken = np.add.reduceat((arcs & 1).astype(np.uint32), new, dtype=np.uint32)
+        arc_state, arc_target = np.divmod(arcs[new] >> 1, len(c.words))
+        del arcs, new
+        arc_cuts = np.searchsorted(arc_state, cuts)
         return pa.RecordBatch.from_pydict({
             "chunk": np.full(len(buckets), row["chunk"]), "bucket": buckets, "keys": _cut(c.key, cuts),
             "seen": _cut((seen[c.word] * c.is_first).astype(np.uint32), cuts),
-            "fan": _cut(np.bincount(c.arc_state, minlength=len(c.key)).astype(np.uint32), cuts),
-            "targets": _cut(c.words[c.arc_target], arc_cuts),
-            "taken": _cut(np.bincount(c.arc, trained, len(c.arc_state)).astype(np.uint32), arc_cuts)})
+            "fan": _cut(np.bincount(arc_state, minlength=len(c.key)).astype(np.uint32), cuts),
+            "targets": _cut(c.words[arc_target], arc_cuts),
+            "taken": _cut(taken, arc_cuts)})
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(ask, _rows(batches))  # a call of its own frees each chunk before the next is opened
@@ -236,13 +254,13 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     n, v = (x or 0 for x in answers.agg(F.sum("n"), F.sum("v")).first())
 
     def read(texts: pa.Table, model: pa.Table) -> pa.Table:
-        c = _chunk(texts.to_pylist()[0], parts.value)
+        c = _chunk(_row(texts, 0), parts.value)
         model = model.sort_by("bucket")
         totals, kinds, arcs = (_joined(model[x], np.int64)[0] for x in ("totals", "kinds", "arcs"))
         seen, kinds = (np.bincount(c.word, x, len(c.words)) for x in (totals, kinds))
         count, before = seen[c.tokens], seen[c.source]
         root = (count + 1) / (n + v + 1)
-        taken = np.maximum(arcs[c.arc] - DISCOUNT, 0) + DISCOUNT * kinds[c.source] * root
+        taken = np.maximum(arcs[np.unique(c.arcs(), return_inverse=True)[1]] - DISCOUNT, 0) + DISCOUNT * kinds[c.source] * root
         chance = np.where(before > 0, taken / np.maximum(before, 1), root)
         scores = {"n_known": (count > 0).astype(np.int64), "base_score": np.log10(root), "score": np.log10(chance)}
         out = {name: np.add.reduceat(values, c.first) for name, values in scores.items()}

@@ -28,7 +28,6 @@ LEADERS = 4
 PARITY_BITS = 512  # buckets whose odd or even counts tell sets apart
 CLOSEST = 3  # neighbours that a group of a large family is compared with in full
 RUN = 10_000  # sets with one shingle that are ordered together
-BROADCAST_ROWS = 1_000_000  # ids of 24 bytes; a longer list is joined by shuffling
 
 
 def shingles(words: Words, width: int) -> list[np.ndarray]:
@@ -173,16 +172,29 @@ def _remaining_pairs(shared: DataFrame, units: DataFrame, classes: DataFrame, pe
     rows = rows.join(main, "token").drop("grp")
     x, y = rows.where("component != main").alias("x"), rows.alias("y")
     c = F.col
-    most = (c("x.n_shingles") + c("y.n_shingles")) * (100 - percent)  # what similar sets may differ by, times 100 + percent
     return x.join(y, (c("x.token") == c("y.token")) & (c("x.component") != c("y.component"))
                   & ((c("y.component") == c("y.main")) | (c("x.unit") < c("y.unit")))
                   & (100 * F.least(c("x.n_shingles"), c("y.n_shingles")) >= percent * F.greatest(c("x.n_shingles"), c("y.n_shingles")))
-                  & (_odd_difference("x.parity", "y.parity") * (100 + percent) <= most)
+                  & _few_differences(_odd_difference("x.parity", "y.parity"), percent)
                   & (F.array_min(F.array_intersect("x.open", "y.open")) == c("x.token"))
-                  & (_known_difference("x.prefix", "y.prefix") * (100 + percent) <= most)
+                  & _few_differences(_known_difference("x.prefix", "y.prefix"), percent)
                   ).select(c("x.unit").alias("a"), c("y.unit").alias("b"))
 
 
+def _few_differences(found: Column, percent: int) -> Column:
+    """Whether the sets ``x`` and ``y``, which differ by ``found`` shingles at least, may still be similar."""
+    return found * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose parities and prefixes leave room for enough common shingles."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()
+    known = stored(sets.join(wanted, "unit", "left_semi").select("unit", "n_shingles", "prefix", "parity"), "similar-met")
+    return pairs.join(known.alias("x"), F.col("a") == F.col("x.unit")).join(known.alias("y"), F.col("b") == F.col("y.unit")).where(
+        _few_differences(_odd_difference("x.parity", "y.parity"), percent)
+        & _few_differences(_known_difference("x.prefix", "y.prefix"), percent)).select("a", "b")
+
+
 def _odd_difference(a: str, b: str) -> Column:
     """In how many buckets the counts of two sets differ by an odd number: each takes a shingle that just one set has."""
     return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(PARITY_BITS // 64))
@@ -204,8 +216,6 @@ def _full_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()
     source = stored(sets.join(wanted, "unit").select(
         "unit", F.col("source.doc_id").alias("__id"), F.col("source.text_hash").alias("__hash")), "similar-sources")
-    if source.count() <= BROADCAST_ROWS:
-        source = F.broadcast(source)
     texts = docs.join(source, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +264,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     near = stored(_ordered(_near_pairs(shared, percent).union(
         units.where("unit != grp").select(F.col("grp").alias("a"), F.col("unit").alias("b")))), "similar-pairs")
-    links = stored(_verified(near, _full_sets(docs, sets, near, width), percent), "similar-links")
+    close = stored(_possible(near, sets, percent), "similar-pairs")
+    links = stored(_verified(close, _full_sets(docs, sets, close, width), percent), "similar-links")
     rest = stored(_ordered(_remaining_pairs(shared, units, components(links), percent)).join(near, ["a", "b"], "left_anti"), "similar-pairs")
     more = stored(_verified(rest, _full_sets(docs, sets, rest, width), percent), "similar-links")
 
