@@ -199,7 +199,8 @@ def language_sample(docs: DataFrame, per_language: int = SAMPLE) -> tuple[pa.Arr
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     last = hashed.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language)
     last = last.groupBy("lang").agg(F.max("draw").alias("last"))
-    drawn = hashed.join(last, "lang").where(F.col("draw") <= F.col("last"))
+    # a row per language, and the network has an output for each of them
+    drawn = hashed.join(F.broadcast(last), "lang").where(F.col("draw") <= F.col("last"))
     rows = drawn.groupBy("lang", "draw").agg(F.max("text").alias("text")).orderBy("lang", "draw").toArrow()
     return rows["text"].combine_chunks(), rows["lang"].to_pylist()
 

@@ -28,6 +28,7 @@ LEADERS = 4
 PARITY_BITS = 512  # buckets whose odd or even counts tell sets apart
 CLOSEST = 3  # neighbours that a group of a large family is compared with in full
 RUN = 10_000  # sets with one shingle that are ordered together
+BROADCAST_ROWS = 1_000_000  # ids of 24 bytes; a longer list is joined by shuffling
 
 
 def shingles(words: Words, width: int) -> list[np.ndarray]:
@@ -187,12 +188,11 @@ def _few_differences(found: Column, percent: int) -> Column:
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose parities and prefixes leave room for enough common shingles."""
+    """The pairs whose parities leave room for enough common shingles."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()
-    known = stored(sets.join(wanted, "unit", "left_semi").select("unit", "n_shingles", "prefix", "parity"), "similar-met")
+    known = stored(sets.join(wanted, "unit", "left_semi").select("unit", "n_shingles", "parity"), "similar-met")
     return pairs.join(known.alias("x"), F.col("a") == F.col("x.unit")).join(known.alias("y"), F.col("b") == F.col("y.unit")).where(
-        _few_differences(_odd_difference("x.parity", "y.parity"), percent)
-        & _few_differences(_known_difference("x.prefix", "y.prefix"), percent)).select("a", "b")
+        _few_differences(_odd_difference("x.parity", "y.parity"), percent)).select("a", "b")
 
 
 def _odd_difference(a: str, b: str) -> Column:
@@ -216,6 +216,8 @@ def _full_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()
     source = stored(sets.join(wanted, "unit").select(
         "unit", F.col("source.doc_id").alias("__id"), F.col("source.text_hash").alias("__hash")), "similar-sources")
+    if source.count() <= BROADCAST_ROWS:  # else the texts would be shuffled to meet a few ids
+        source = F.broadcast(source)
     texts = docs.join(source, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
