@@ -101,7 +101,7 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     ranked = np.sort(_by_frequency(found, frequency.value))
                     sizes.append(n)
                     units.append(int(mix(found + np.uint64(n)).sum().astype(np.int64)) if n else None)
-                    prefixes.append(ranked[:n - least + min(COMMON, least)])
+                    prefixes.append(ranked[:n - least + min(COMMON, least)].copy())
                     odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
                     parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
