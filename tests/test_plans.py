@@ -22,8 +22,7 @@ def test_no_python_udfs_and_pruned_scan(spark, small_dir):
 def test_range_path_has_no_single_partition_exchange(spark):
     rows = spark.range(5000).select(
         (F.col("id") % 3).alias("metric"), F.col("id").cast("string").alias("customer_id"))
-    ranked = add_rank(rows, [F.col("metric").asc(), F.col("customer_id").asc()], "rank", use_window=False,
-                      rows_per_partition=500)
+    ranked = add_rank(rows, [F.col("metric").asc(), F.col("customer_id").asc()], "rank")
     plan = executed_plan(ranked)
     assert "SinglePartition" not in plan
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 5001))

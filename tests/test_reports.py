@@ -79,10 +79,9 @@ def test_migration_against_brute_force(tx):
     assert got == want
 
 
-@pytest.mark.parametrize("use_window", [True, False])
-def test_monthly_trend_against_brute_force(spark, tx, use_window):
+def test_monthly_trend_against_brute_force(spark, tx):
     got = {(str(r.month), r.segment): (r.customers, r.revenue)
-           for r in history.segment_trend_monthly(tx, use_window=use_window).collect()}
+           for r in history.segment_trend_monthly(tx).collect()}
     want = {}
     for m in range(1, 13):
         end = datetime(2022 + m // 12, m % 12 + 1, 1)

@@ -34,9 +34,8 @@ def seven(spark):
     return lines(spark, SEVEN)
 
 
-@pytest.mark.parametrize("use_window", [True, False])
-def test_seven_customers(spark, seven, use_window):
-    got = {r.customer_id: r for r in score_transactions(seven, use_window=use_window).collect()}
+def test_seven_customers(spark, seven):
+    got = {r.customer_id: r for r in score_transactions(seven).collect()}
     expected = {
         "1": (1, 4, 1000, "555", "Champions"),
         "2": (376, 3, 800, "155", "Cannot Lose Them"),
@@ -83,30 +82,26 @@ def test_segment_grid(spark):
     assert set(cells) == set(SEGMENTS)
 
 
-def test_range_rank_matches_window_with_hot_group(spark):
+def test_ranks_with_hot_group(spark):
     # one group holds most rows, so it spans many range partitions
     rows = spark.range(3000).select(
         F.when(F.col("id") < 2000, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("g"),
         (F.col("id") * 7919 % 211).alias("metric"),
         F.col("id").cast("string").alias("customer_id"),
     )
-    order = [F.col("metric").desc(), F.col("customer_id").asc()]
-    by_window = add_rank(rows, order, "rank", ["g"], use_window=True)
-    by_range = add_rank(rows, order, "rank", ["g"], use_window=False, rows_per_partition=97)
-    a = {(r.g, r.customer_id): r["rank"] for r in by_window.collect()}
-    b = {(r.g, r.customer_id): r["rank"] for r in by_range.collect()}
-    assert a == b
-
-
-def test_range_rank_without_groups(spark, seven):
-    metrics = customer_metrics(seven)
-    w = rank_customers(metrics, use_window=True).orderBy("customer_id").collect()
-    r = rank_customers(metrics, use_window=False).orderBy("customer_id").collect()
-    cols = ("customer_id", "recency_rank", "frequency_rank", "monetary_rank")
-    assert [tuple(x[c] for c in cols) for x in w] == [tuple(x[c] for c in cols) for x in r]
-    # string order: '10' ranks before '9' among equal spend
-    ranks = {x.customer_id: x.monetary_rank for x in w}
-    assert ranks["10"] < ranks["9"]
+    groups = {}
+    for r in rows.collect():
+        groups.setdefault(r.g, []).append((-r.metric, r.customer_id))
+    expected = {(g, cid): n for g, keys in groups.items() for n, (_, cid) in enumerate(sorted(keys), 1)}
+    found = add_rank(rows, [F.col("metric").desc(), F.col("customer_id").asc()], "rank", ["g"]).collect()
+    assert {(r.g, r.customer_id): r["rank"] for r in found} == expected
+
+
+def test_three_ranks_of_customers(seven):
+    found = rank_customers(customer_metrics(seven)).collect()
+    for rank, key in (("recency_rank", lambda r: (-r.recency, r.customer_id)), ("frequency_rank", lambda r: (r.frequency, r.customer_id)),
+                      ("monetary_rank", lambda r: (r.monetary, r.customer_id))):  # in string order, '10' ranks before '9'
+        assert [r[rank] for r in sorted(found, key=key)] == list(range(1, 8))
 
 
 def test_single_customer_scores_one(spark):

@@ -7,7 +7,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.plans.uploads import accepted_lines, ingest_uploads, read_ingested, validation_report
+from tillsight.plans.uploads import LINES_SCHEMA, accepted_lines, ingest, validation_report
+from tillsight.streaming.store import BatchLog
 
 HEAD = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 # Made-up sales exports, one per case.
@@ -88,15 +89,37 @@ def test_unusual_csv_fields(spark):
     assert found == [(1, None, "1"), (2, "5001", "2"), (3, "5002", "3"), (4, "5003", "4")]
 
 
+def test_blank_lines_do_not_count(spark):
+    text = HEAD + "\n\n1,A,X,1,2023-01-05 10:00:00,1.00,5,UK\n\n\n2,A,X,1,2023-01-05 10:00:00,1.00,5,UK\n"
+    rows = spark.createDataFrame([("blank.csv", bytearray(text.encode()))], "path string, content binary")
+    assert validation_report(rows).first().lines_read == 2
+    assert sorted(r.line_number for r in accepted_lines(rows).collect()) == [1, 2]
+
+
 def test_ingest_takes_each_path_once(spark, uploads):
     table = tempfile.mkdtemp(prefix="ingest-")
-    first = uploads.filter(F.col("path").isin("in/a.csv", "in/bad_id.csv"))
-    assert ingest_uploads(spark, first, table) == 2
+    assert ingest(spark, uploads.filter(F.col("path").isin("in/a.csv", "in/bad_id.csv")), table) == 2
     # a batch that stopped before its commit is never read
-    spark.createDataFrame([("in/old.csv", 1)], "path string, line_number long").write.parquet(
-        os.path.join(table, "lines", "batch=unfinished"))
-    assert ingest_uploads(spark, uploads, table) == len(FILES) - 2
-    assert ingest_uploads(spark, uploads, table) == 0
-    once = read_ingested(spark, table)
+    log = BatchLog(spark, table)
+    validation_report(uploads).write.parquet(f"{table}/batches/{1:012d}-unfinished/files")
+    assert ingest(spark, uploads, table) == len(FILES) - 2
+    assert ingest(spark, uploads, table) == 0
+    once = log.read("lines", LINES_SCHEMA)
     assert once.count() == accepted_lines(uploads).count()
     assert once.select("path", "line_number").distinct().count() == once.count()
+    rejected = {r.path: r.reason for r in log.read("quarantine", "path string, reason string").collect()}
+    assert rejected == {path: reason for path, (_, reason, _, _) in EXPECTED.items() if reason}
+
+
+def test_unreadable_log_stops_the_run(spark, uploads):
+    table = tempfile.mkdtemp(prefix="ingest-")
+    one = uploads.filter(F.col("path") == "in/a.csv")
+    assert ingest(spark, one, table) == 1
+    [folder] = BatchLog(spark, table).committed().values()
+    for name in os.listdir(f"{folder}/files"):
+        if name.endswith(".parquet"):
+            with open(f"{folder}/files/{name}", "wb") as file:
+                file.write(b"damaged for this test")
+    with pytest.raises(Exception, match="(?i)parquet|checksum"):
+        ingest(spark, one, table)
+    assert len(BatchLog(spark, table).committed()) == 1

@@ -54,7 +54,8 @@ def sample_cut_keys(table: DataFrame, metric: str, ascending: bool, n: int, samp
 def approx_rfm_scores(metrics: DataFrame, sample_size: int = DEFAULT_SAMPLE, seed: int = 7) -> DataFrame:
     """customer_id, r_score, f_score, m_score and segment from sampled cut keys."""
     checkpoint_dir(metrics.sparkSession)
-    table, n = with_recency(metrics.checkpoint(eager=True))
+    table = with_recency(metrics.checkpoint(eager=True))
+    n = table.count()
     scores = {}
     for metric, ascending in _METRICS:
         cuts = sample_cut_keys(table, metric, ascending, n, sample_size, seed)

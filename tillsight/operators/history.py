@@ -13,16 +13,16 @@ from tillsight.functions.dates import month_start
 from tillsight.operators.rfm import score_customers, score_transactions
 
 
-def segment_migration(tx: DataFrame, cutoff: str = "2022-03-01 00:00:00", use_window: bool | None = None) -> DataFrame:
+def segment_migration(tx: DataFrame, cutoff: str = "2022-03-01 00:00:00") -> DataFrame:
     """Customers per (segment before the cut-off, segment on all data).
 
     ``from_segment`` is null for customers with no line before the cut-off.
     Counts add up to the customers scored on all data.
     """
     before = tx.filter(F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz"))
-    early = score_transactions(before, use_window=use_window).select(
+    early = score_transactions(before).select(
         "customer_id", F.col("segment").alias("from_segment"))
-    late = score_transactions(tx, use_window=use_window).select("customer_id", F.col("segment").alias("to_segment"))
+    late = score_transactions(tx).select("customer_id", F.col("segment").alias("to_segment"))
     return late.join(early, "customer_id", "left").groupBy("from_segment", "to_segment").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers")
     )
@@ -64,9 +64,9 @@ def month_end_metrics(tx: DataFrame) -> DataFrame:
     )
 
 
-def segment_trend_monthly(tx: DataFrame, use_window: bool | None = None) -> DataFrame:
+def segment_trend_monthly(tx: DataFrame) -> DataFrame:
     """Segment sizes and revenue at every month-end, rescoring everyone seen so far."""
-    scored = score_customers(month_end_metrics(tx), group_cols=["month"], use_window=use_window)
+    scored = score_customers(month_end_metrics(tx), group_cols=["month"])
     return scored.groupBy("month", "segment").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.sum("monetary").cast("double").alias("revenue"),

@@ -1,109 +1,35 @@
-"""Exact unique ranks, with or without groups, at any scale.
+"""Exact unique ranks, with or without groups, by one plan at any scale.
 
-A rank orders rows by a key that is unique within its group (the metric, then
-the customer id), so every group gets the permutation 1..n.
-
-Two physical paths give the same ranks:
-
-* **Window.** When the largest group is known to hold at most ``small_limit``
-  rows, a ``row_number`` window sorts each group inside one task. Without
-  groups the whole table is one window partition, which is why the size is
-  checked first.
-* **Range layout.** Otherwise the rows are range-partitioned on
-  (group, key), sorted within each partition and numbered there, and the
-  result is checkpointed to the session's shared checkpoint folder, so that the
-  sampled range bounds and the numbering are fixed once. Per (partition, group)
-  block row counts (at most one row per partition and group) give each block's
-  offset within its group; a row's rank is its block offset plus its position
-  inside the block. A group larger than a partition, even one holding a third
-  of all rows, is spread over many partitions, and no task ever holds more than
-  one partition's worth of rows.
+A rank orders rows by a key that is unique within its group (the metric, then the customer id), so every group gets the
+permutation 1..n. Rows are range-partitioned on (group, key), sorted and numbered within each partition, and written as a
+table, so that the sampled range bounds are fixed once. The number of rows in each block (partition and group) gives
+each block's offset within its group; a row's rank is its block's offset plus its position inside the block. A group that
+holds a third of all rows is spread over many partitions, and no task ever holds more than one partition.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.session import checkpoint_dir
-
-# Groups up to this many rows are ranked with a window inside one task.
-DEFAULT_SMALL_LIMIT = 2_000_000
-# Rows per range partition on the range path.
-ROWS_PER_PARTITION = 1_000_000
-# A lookup table of at most this many rows is broadcast; beyond it, it is shuffled.
-BROADCAST_ROW_LIMIT = 200_000
+from tillsight.sources.sinks import written_table
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def largest_group_size(df: DataFrame, group_cols=()) -> int:
-    """Rows in the largest group (all rows without groups); 0 for an empty table."""
-    group_cols = list(group_cols)
-    if not group_cols:
-        return df.count()
-    row = df.groupBy(*group_cols).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is within the limit."""
-    if small.count() <= row_limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
-def add_rank(df: DataFrame, order: list[Column], rank_col: str, group_cols=(),
-             use_window: bool | None = None, small_limit: int = DEFAULT_SMALL_LIMIT,
-             rows_per_partition: int = ROWS_PER_PARTITION, total_rows: int | None = None) -> DataFrame:
-    """Add ``rank_col``: 1..n within each group, in ``order`` (which must be unique per group).
-
-    ``use_window`` forces a path; by default the largest group is measured and
-    the window is used only up to ``small_limit`` rows. ``total_rows``, when the
-    caller knows it, sizes the range partitions without another count.
-    """
-    group_cols = list(group_cols)
-    if use_window is None:
-        use_window = largest_group_size(df, group_cols) <= small_limit
-    if use_window:
-        w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
-        return df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-    return _range_rank(df, order, rank_col, group_cols, rows_per_partition, total_rows)
-
-
-def _range_rank(df: DataFrame, order: list[Column], rank_col: str, group_cols: list[str],
-                rows_per_partition: int, total_rows: int | None = None) -> DataFrame:
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    total = df.count() if total_rows is None else total_rows
-    partitions = max(1, math.ceil(total / max(1, rows_per_partition)))
-    sort_keys = [F.col(g).asc() for g in group_cols] + list(order)
-    laid = (
-        df.repartitionByRange(partitions, *sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    blocks = laid.groupBy(F.shiftright(F.col("_pos"), _POSITION_BITS).alias("_part"), *group_cols).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min("_pos").alias("_first"),
-    )
+def add_rank(df: DataFrame, order: list[Column], rank_col: str, group_cols=()) -> DataFrame:
+    """Add ``rank_col``: 1..n within each group, in ``order`` (which must be unique per group)."""
+    keys = [*[F.col(g).asc() for g in group_cols], *order]
+    laid = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    laid = written_table(laid.withColumn("_pos", F.monotonically_increasing_id()), "ranked-rows")
+    part = F.shiftright(F.col("_pos"), _POSITION_BITS).alias("_part")
+    blocks = laid.groupBy(part, *group_cols).agg(F.count("*").alias("_rows"), F.min("_pos").alias("_first"))
+    # at most a row per partition and group
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    if not group_cols:
-        earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    blocks = blocks.checkpoint(eager=True)
-    ranked = join_small(
-        laid.withColumn("_part", F.shiftright(F.col("_pos"), _POSITION_BITS)),
-        blocks.select("_part", *group_cols, "_first", "_before"),
-        ["_part", *group_cols],
-    )
-    return ranked.withColumn(
-        rank_col, (F.col("_before") + (F.col("_pos") - F.col("_first")) + F.lit(1)).cast("bigint")
-    ).drop("_pos", "_part", "_first", "_before")
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
+    offsets = written_table(blocks.select("_part", *group_cols, (before - F.col("_first") + 1).alias("_offset")), "rank-offsets")
+    ranked = laid.withColumn("_part", part).join(offsets, ["_part", *group_cols])
+    return ranked.withColumn(rank_col, F.col("_pos") + F.col("_offset")).drop("_pos", "_part", "_offset")
 
 
 def quintile_score(rank_col: str, n_col: str) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import round_half_even
-from tillsight.operators.ranking import join_small
 from tillsight.operators.segments import AT_RISK_SEGMENTS, SEGMENTS
 
 
@@ -135,7 +134,7 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int, group_co
     values = values.select(*group_cols, v.alias("_v")).filter(F.col("_v").isNotNull())
     bounds = values.groupBy(*group_cols).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     if group_cols:
-        joined = join_small(values, bounds, group_cols)
+        joined = values.join(bounds, group_cols)
     else:
         joined = values.crossJoin(F.broadcast(bounds))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))

@@ -20,74 +20,52 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import elapsed_days
 from tillsight.operators.metrics import customer_metrics
-from tillsight.operators.ranking import (
-    DEFAULT_SMALL_LIMIT,
-    add_rank,
-    join_small,
-    quintile_score,
-)
+from tillsight.operators.ranking import add_rank, quintile_score
 from tillsight.operators.segments import segment_of
-from tillsight.session import checkpoint_dir
+from tillsight.sources.sinks import written_table
 
 SCORED_COLUMNS = ("customer_id", "last_purchase", "recency", "frequency", "monetary", "r_score", "f_score",
                   "m_score", "rfm_score", "rfm_numeric", "segment")
 
 
-def metric_orders():
-    """Sort orders of the three ranks; each ends with the customer id, so ranks are unique."""
-    cid = F.col("customer_id").asc()
-    return {
-        "recency_rank": [F.col("recency").desc(), cid],
-        "frequency_rank": [F.col("frequency").asc(), cid],
-        "monetary_rank": [F.col("monetary").asc(), cid],
-    }
+# Each rank's measure, ascending; ties go by customer id.
+RANKED_BY = {"recency_rank": "-recency", "frequency_rank": "frequency", "monetary_rank": "monetary"}
 
 
-def with_recency(metrics: DataFrame, group_cols=()) -> tuple[DataFrame, int]:
-    """Attach n and recency per data set; returns the table and the largest data set size.
+def with_recency(metrics: DataFrame, group_cols=()) -> DataFrame:
+    """Attach ``n_customers`` and ``recency`` per data set.
 
-    Without groups, n and the snapshot come from one small aggregate and enter
-    the plan as literals. With groups they come from a per-group table joined
-    back, broadcast only when the number of groups is small enough.
+    Without groups, both come from one small aggregate and enter the plan as literals. With groups, a table of one row per
+    data set is joined.
     """
-    group_cols = list(group_cols)
     stats = metrics.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n_customers"),
-        F.max("last_purchase").alias("_latest"),
-    )
+        F.count(F.lit(1)).alias("n_customers"), F.max("last_purchase").alias("_latest"))
     if group_cols:
-        largest = stats.agg(F.max("n_customers")).first()[0] or 0
-        joined = join_small(metrics, stats, group_cols)
+        joined = metrics.join(written_table(stats, "data-set-sizes"), list(group_cols))
     else:
         row = stats.first()
-        largest = row.n_customers
         latest = F.lit(row._latest.isoformat(sep=" ") if row._latest else None).cast("timestamp_ntz")
-        joined = metrics.withColumn("n_customers", F.lit(largest).cast("bigint")).withColumn("_latest", latest)
+        joined = metrics.withColumn("n_customers", F.lit(row.n_customers).cast("bigint")).withColumn("_latest", latest)
     snapshot = F.col("_latest") + F.expr("INTERVAL 1 DAY")
-    return (
-        joined.withColumn("recency", elapsed_days(F.col("last_purchase"), snapshot).cast("bigint")).drop("_latest"),
-        int(largest),
-    )
+    return joined.withColumn("recency", elapsed_days(F.col("last_purchase"), snapshot).cast("bigint")).drop("_latest")
 
 
-def rank_customers(metrics: DataFrame, group_cols=(), use_window: bool | None = None,
-                   small_limit: int = DEFAULT_SMALL_LIMIT) -> DataFrame:
+def rank_customers(metrics: DataFrame, group_cols=()) -> DataFrame:
     """Metrics with recency, n_customers and the three unique ranks.
 
-    The customer metrics are checkpointed first: the purchase lines are scanned
-    once, and the size checks and ranking passes read the much smaller
-    customer table.
+    The metrics are written first, so that the purchase lines are scanned once. Every customer then stands in three rows,
+    one per measure, which a single pass ranks; only one of them carries the customer's other columns.
     """
-    group_cols = list(group_cols)
-    checkpoint_dir(metrics.sparkSession)
-    metrics = metrics.checkpoint(eager=True)
-    table, largest = with_recency(metrics, group_cols)
-    if use_window is None:
-        use_window = largest <= small_limit
-    total = None if use_window or group_cols else largest
-    for rank_col, order in metric_orders().items():
-        table = add_rank(table, order, rank_col, group_cols, use_window=use_window, total_rows=total)
-    return table
+    table = with_recency(written_table(metrics, "customer-metrics"), group_cols)
+    carried = [c for c in table.columns if c not in (*group_cols, "customer_id")]
+    rows = [F.struct(F.lit(rank).alias("_rank"), F.expr(measure).cast("decimal(38,10)").alias("_measure"),
+                     *[(F.col(c) if i == 0 else F.lit(None).cast(table.schema[c].dataType)).alias(c) for c in carried])
+            for i, (rank, measure) in enumerate(RANKED_BY.items())]
+    stacked = table.select(*group_cols, "customer_id", F.inline(F.array(*rows)))
+    ranked = add_rank(stacked, [F.col("_measure").asc(), F.col("customer_id").asc()], "_place", [*group_cols, "_rank"])
+    return ranked.groupBy(*group_cols, "customer_id").agg(
+        *[F.max(c).alias(c) for c in carried],
+        *[F.max(F.when(F.col("_rank") == rank, F.col("_place"))).alias(rank) for rank in RANKED_BY])
 
 
 def score_ranked(ranked: DataFrame, group_cols=()) -> DataFrame:
@@ -109,17 +87,14 @@ def score_ranked(ranked: DataFrame, group_cols=()) -> DataFrame:
     )
 
 
-def score_customers(metrics: DataFrame, group_cols=(), use_window: bool | None = None,
-                    small_limit: int = DEFAULT_SMALL_LIMIT) -> DataFrame:
+def score_customers(metrics: DataFrame, group_cols=()) -> DataFrame:
     """Scored customers from per-customer metrics; spend stays an exact decimal."""
-    ranked = rank_customers(metrics, group_cols, use_window=use_window, small_limit=small_limit)
-    return score_ranked(ranked, list(group_cols))
+    return score_ranked(rank_customers(metrics, group_cols), group_cols)
 
 
-def score_transactions(tx: DataFrame, group_cols=(), use_window: bool | None = None,
-                       small_limit: int = DEFAULT_SMALL_LIMIT) -> DataFrame:
+def score_transactions(tx: DataFrame, group_cols=()) -> DataFrame:
     """Scored customers straight from purchase lines."""
-    return score_customers(customer_metrics(tx, group_cols), group_cols, use_window, small_limit)
+    return score_customers(customer_metrics(tx, group_cols), group_cols)
 
 
 def reported(scored: DataFrame, group_cols=()) -> DataFrame:

@@ -1,19 +1,17 @@
-"""Jobs over uploaded sales exports (``uploaded_files``).
+"""Jobs over uploaded sales exports: CSV files (``uploaded_files``) and workbooks (``uploaded_workbooks``).
 
-Each uploaded file is validated and cleaned on its own and, once accepted,
-treated as a data set of its own: its own snapshot, customer count, ranks and
-cohorts. Customer numbers are local to a file, so every per-file job groups by
-``path``; the grouped operators spread even a file holding most of all lines
-over many tasks.
+Each upload is validated and cleaned on its own and, once accepted, treated as a data set of its own: its own snapshot,
+customer count, ranks and cohorts. Customer numbers are local to a file, so every per-file job groups by ``path``; the
+grouped operators spread even a file holding most of all lines over many tasks.
 
-:func:`ingest_uploads` appends accepted files to a lines table and can be
-stopped and rerun at any point without losing or repeating a file.
+:func:`ingest` appends accepted uploads to a lines table and can be stopped and rerun at any point without losing or
+repeating one.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,72 +22,78 @@ from tillsight.operators.cleaning import (
     BAD_DATE,
     BAD_NUMBER,
     KEPT,
+    REQUIRED_COLUMNS,
     kept_lines,
     tag_lines,
 )
-from tillsight.operators.ranking import join_small
 from tillsight.operators.rfm import reported, score_transactions
 from tillsight.session import checkpoint_dir
+from tillsight.sources.sinks import written_table
 from tillsight.sources.tables import read_table
-from tillsight.sources.uploads import (
-    EMPTY,
-    MISSING_COLUMN,
-    UNSUPPORTED,
-    decoded_files,
-    raw_upload_lines,
-)
+from tillsight.sources.uploads import EMPTY, MISSING_COLUMN, UNSUPPORTED, raw_upload_lines
+from tillsight.sources.workbooks import raw_workbook_lines
+from tillsight.streaming.store import BatchLog
 
-LINE_COLUMNS = ("path", "line_number", "customer_id", "invoice", "invoice_date", "quantity", "price", "revenue")
+CLEANED = ("customer_id string, invoice string, invoice_date timestamp_ntz, quantity decimal(18,4), "
+           "price decimal(18,4), revenue decimal(38,8)")
+LINES_SCHEMA = f"path string, line_number bigint, {CLEANED}"
+SHEET_LINES_SCHEMA = f"path string, sheet string, row_number bigint, {CLEANED}"
+REPORT_SCHEMA = "path string, status string, reason string, lines_read bigint, lines_kept bigint"
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "uploaded_files").select("path", "content")
 
 
-def _tagged(uploads: DataFrame) -> DataFrame:
-    return tag_lines(raw_upload_lines(decoded_files(uploads)))
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "uploaded_workbooks").select("path", "content")
 
 
-def validation_report(uploads: DataFrame) -> DataFrame:
-    """Per file: accepted or rejected, the first failing check, lines read and kept."""
-    files = decoded_files(uploads).select("path", "unsupported", "missing", "lines_read")
+def report_on(tagged: DataFrame, number: str = "line_number") -> DataFrame:
+    """Per upload: accepted or rejected, the first failing check, lines read and kept."""
     tag = F.col("clean_tag")
-    per_file = _tagged(uploads).groupBy("path").agg(
-        F.max(tag == BAD_CUSTOMER_ID).alias("_bad_id"),
-        F.max(tag == BAD_NUMBER).alias("_bad_number"),
-        F.max(tag == BAD_DATE).alias("_bad_date"),
-        F.count_if(tag == KEPT).alias("_kept"),
-    )
-    joined = files.join(per_file, "path", "left")
-    reason = (
-        F.when(F.col("unsupported"), F.lit(UNSUPPORTED))
-        .when(F.col("missing"), F.lit(MISSING_COLUMN))
-        .when(F.coalesce(F.col("_bad_id"), F.lit(False)), F.lit(BAD_CUSTOMER_ID))
-        .when(F.coalesce(F.col("_bad_number"), F.lit(False)), F.lit(BAD_NUMBER))
-        .when(F.coalesce(F.col("_bad_date"), F.lit(False)), F.lit(BAD_DATE))
-        .when(F.coalesce(F.col("_kept"), F.lit(0)) == 0, F.lit(EMPTY))
-    )
-    return joined.select(
-        "path",
-        F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
-        F.col("lines_read").cast("bigint").alias("lines_read"),
-        F.when(reason.isNull(), F.col("_kept")).otherwise(F.lit(0)).cast("bigint").alias("lines_kept"),
-    )
-
-
-def accepted_lines(uploads: DataFrame, report: DataFrame | None = None) -> DataFrame:
-    """Cleaned lines of every accepted file, with path and line number; repeats kept.
-
-    The per-file report (one row per file) is checkpointed, so sizing and
-    joining it does not decode the files again.
+    every_column = (1 << len(REQUIRED_COLUMNS)) - 1
+    files = tagged.groupBy("path").agg(
+        F.max("unsupported").alias("_unsupported"), F.bit_or("present").alias("_present"),
+        F.count(number).alias("lines_read"), F.count_if(tag == KEPT).alias("_kept"),
+        *[F.max(tag == bad).alias(bad) for bad in (BAD_CUSTOMER_ID, BAD_NUMBER, BAD_DATE)])
+    reason = F.when(F.col("_unsupported"), UNSUPPORTED).when(
+        F.coalesce("_present", F.lit(0)) != every_column, MISSING_COLUMN)
+    for bad in (BAD_CUSTOMER_ID, BAD_NUMBER, BAD_DATE):
+        reason = reason.when(F.col(bad), bad)
+    reason = reason.when(F.col("_kept") == 0, EMPTY)
+    return files.select(
+        "path", F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"), reason.alias("reason"),
+        F.when(F.col("_unsupported"), 0).otherwise(F.col("lines_read")).cast("bigint").alias("lines_read"),
+        F.when(reason.isNull(), F.col("_kept")).otherwise(0).cast("bigint").alias("lines_kept"))
+
+
+def validated(raw: DataFrame, place: tuple[str, ...] = ("line_number",)) -> tuple[DataFrame, DataFrame]:
+    """The report on all uploads in ``raw`` and the cleaned lines of the accepted ones, repeats kept.
+
+    ``place`` names the columns that say where in its upload a line stands. The tagged lines are written once, so that no
+    upload is decoded again for the report.
     """
-    if report is None:
-        checkpoint_dir(uploads.sparkSession)
-        report = validation_report(uploads).checkpoint(eager=True)
-    accepted = report.filter(F.col("status") == "accepted").select("path")
-    kept = kept_lines(_tagged(uploads), passthrough=["path", "line_number"])
-    return join_small(kept, accepted, "path", "left_semi").select(*LINE_COLUMNS)
+    kept_fields = ("invoice", "_customer_id", "_quantity", "_price", "_invoice_date", "clean_tag")
+    tagged = written_table(tag_lines(raw).select("path", "unsupported", "present", *place, *kept_fields), "tagged-uploads")
+    report = written_table(report_on(tagged, place[-1]), "upload-report")
+    lines = kept_lines(tagged, passthrough=["path", *place]).join(report.where("status = 'accepted'"), "path", "left_semi")
+    return report, lines.select("path", *place, "customer_id", "invoice", "invoice_date", "quantity", "price", "revenue")
+
+
+def validation_report(uploads: DataFrame) -> DataFrame:
+    """Per CSV file: accepted or rejected, the first failing check, lines read and kept."""
+    return report_on(tag_lines(raw_upload_lines(uploads)))
+
+
+def accepted_lines(uploads: DataFrame) -> DataFrame:
+    """Cleaned lines of every accepted CSV file, with path and line number; repeats kept."""
+    return validated(raw_upload_lines(uploads))[1]
+
+
+def accepted_sheet_lines(workbooks: DataFrame) -> DataFrame:
+    """Cleaned lines of every accepted workbook, with path, sheet and row number; repeats kept."""
+    return validated(raw_workbook_lines(workbooks), ("sheet", "row_number"))[1]
 
 
 def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +101,51 @@ def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_report(read_uploads(spark, data_dir))
 
 
+def ingest(spark: SparkSession, uploads: DataFrame, table_dir: str, read: Callable[[DataFrame], DataFrame] = raw_upload_lines,
+           place: tuple[str, ...] = ("line_number",)) -> int:
+    """Append the cleaned lines of uploads not yet taken; returns how many uploads were taken.
+
+    A batch holds ``lines`` of accepted uploads, ``quarantine``, the bytes of rejected ones with the reason, and ``files``,
+    the report. It counts once its commit marker stands, which comes last. A run stopped before that leaves tables
+    that nobody reads, and the next run takes the same uploads again. A log that can't be read stops the run.
+    """
+    log = BatchLog(spark, table_dir)
+    pending = uploads.join(log.read("files", REPORT_SCHEMA), "path", "left_anti")
+    taken = pending.count()
+    if not taken:
+        return 0
+
+    def write(folder: str) -> None:
+        report, lines = validated(read(pending), place)
+        lines.write.parquet(f"{folder}/lines")
+        pending.join(report.where("status = 'rejected'").select("path", "reason"), "path").select(
+            "path", "reason", "content").write.parquet(f"{folder}/quarantine")
+        report.write.parquet(f"{folder}/files")
+
+    last = log.last()
+    log.run_once(0 if last is None else last[0] + 1, write)
+    return taken
+
+
+def _new_table(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def ingest_uploaded_exports(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Append the lines of files not yet taken to the table in ``table_dir`` and return all its lines.
+    """Append the lines of CSV files not yet taken to the table in ``table_dir`` and return all its lines.
 
     Without ``table_dir`` the table is new, under the session's shared checkpoint folder.
     """
-    table_dir = table_dir or f"{checkpoint_dir(spark).rstrip('/')}/uploaded-lines-{uuid.uuid4().hex}"
-    ingest_uploads(spark, read_uploads(spark, data_dir), table_dir)
-    return read_ingested(spark, table_dir)
+    table_dir = table_dir or _new_table(spark, "uploaded-lines")
+    ingest(spark, read_uploads(spark, data_dir), table_dir)
+    return BatchLog(spark, table_dir).read("lines", LINES_SCHEMA)
+
+
+def ingest_excel_uploads(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """As :func:`ingest_uploaded_exports`, for workbooks: both yearly sheets appended, else the first sheet."""
+    table_dir = table_dir or _new_table(spark, "workbook-lines")
+    ingest(spark, read_workbooks(spark, data_dir), table_dir, raw_workbook_lines, ("sheet", "row_number"))
+    return BatchLog(spark, table_dir).read("lines", SHEET_LINES_SCHEMA)
 
 
 def _upload_tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,46 +181,3 @@ def cohort_retention_per_upload(spark: SparkSession, data_dir: str) -> DataFrame
     """Trimmed monthly cohort retention within each accepted file."""
     counts = cohorts.cohort_counts(_upload_tx(spark, data_dir), ["path"])
     return cohorts.retention_matrix(counts, ["path"])
-
-
-def _committed_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    log = os.path.join(table_dir, "files")
-    try:
-        return spark.read.parquet(log)
-    except Exception:  # no batch committed yet
-        return None
-
-
-def ingest_uploads(spark: SparkSession, uploads: DataFrame, table_dir: str) -> int:
-    """Append the cleaned lines of files not yet ingested; returns how many files were taken.
-
-    Layout under ``table_dir``: ``lines/batch=<id>`` holds accepted lines,
-    ``quarantine/batch=<id>`` the bytes of rejected files with their reason, and
-    ``files/batch=<id>`` the per-file report. A batch counts only once its
-    report is written, which happens last; a run stopped before that leaves a
-    batch nobody reads, and the next run takes the same files again under a
-    new batch id. Each path is therefore ingested exactly once.
-    """
-    done = _committed_batches(spark, table_dir)
-    pending = uploads if done is None else uploads.join(done.select("path"), "path", "left_anti")
-    if pending.isEmpty():
-        return 0
-    batch = "b" + uuid.uuid4().hex
-    checkpoint_dir(spark)
-    report = validation_report(pending).checkpoint(eager=True)
-    accepted_lines(pending, report).write.parquet(os.path.join(table_dir, "lines", f"batch={batch}"))
-    rejected = report.filter(F.col("status") == "rejected").select("path", "reason")
-    (pending.join(rejected, "path").select("path", "reason", "content")
-     .write.parquet(os.path.join(table_dir, "quarantine", f"batch={batch}")))
-    report.write.parquet(os.path.join(table_dir, "files", f"batch={batch}"))
-    return report.count()
-
-
-def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested lines of committed batches only."""
-    done = _committed_batches(spark, table_dir)
-    lines = spark.read.parquet(os.path.join(table_dir, "lines"))
-    if done is None:
-        return lines.limit(0).drop("batch")
-    batches = done.select("batch").distinct()
-    return lines.join(batches, "batch", "left_semi").drop("batch")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillsight.session import checkpoint_dir
 
@@ -47,3 +48,33 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     fs.rename(parts[0], target)
     fs.delete(staging_path, True)
     return target.toString()
+
+
+def write_csv_files(rows: DataFrame, folder: str, files: list[str], order: list[Column]) -> None:
+    """Write many named UTF-8 CSV files with a header in one job.
+
+    ``rows`` has a column ``file`` with each row's path under ``folder``, which is left out; the others make the header. The
+    rows of a file follow ``order`` and go through one task, which sorts on disk where needed. Each of ``files`` without
+    rows has a header only. Fails if any of them exists.
+    """
+    spark = rows.sparkSession
+    targets = {file: _fs_path(spark, f"{folder.rstrip('/')}/{file}") for file in files}
+    for fs, target in targets.values():
+        if fs.exists(target):
+            raise FileExistsError(target.toString())
+        fs.mkdirs(target.getParent())
+    staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    (rows.repartition("file").sortWithinPartitions("file", *order).write.partitionBy("file")
+     .option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(staging))
+    fs, staged = _fs_path(spark, staging)
+    for status in fs.listStatus(staged):
+        name, _, value = status.getPath().getName().partition("=")
+        if name == "file":
+            [part] = [s.getPath() for s in fs.listStatus(status.getPath())]
+            fs.rename(part, targets.pop(unquote(value))[1])
+    header = ",".join(c for c in rows.columns if c != "file") + "\n"
+    for fs, target in targets.values():
+        out = fs.create(target, False)
+        out.write(bytearray(header.encode()))
+        out.close()
+    fs.delete(staged, True)

@@ -56,55 +56,34 @@ def is_unsupported(path: Column, content: Column) -> Column:
     return workbook | (F.hex(F.substring(content, 1, 2)) == F.lit(ZIP_MAGIC_HEX))
 
 
-def decoded_files(uploads: DataFrame) -> DataFrame:
-    """One row per file: path, unsupported, missing, header positions, lines read and data lines.
+def present_columns(positions: str) -> Column:
+    """A bit for each required column whose header position isn't 0."""
+    return F.aggregate(F.transform(positions, lambda p, i: F.when(p > 0, F.pow(F.lit(2), i).cast("int")).otherwise(0)),
+                       F.lit(0), lambda x, y: x + y)
 
-    ``_pos`` holds the 1-based header position of each required column (0 when
-    absent). ``_data`` holds the data lines of a readable file with every
-    required column, and is null otherwise, so exploding it needs no filter
-    that the optimizer could copy below the decoding step.
+
+def raw_upload_lines(uploads: DataFrame) -> DataFrame:
+    """Data lines of all files (``path, content``), as raw text fields; blank lines don't count.
+
+    Columns: path, unsupported, present (see :func:`present_columns`), line_number, then the required ones. A file without
+    lines, as any unsupported one, has one row without ``line_number``, so that no file is lost.
     """
-    text_lines = csv_records(F.decode(F.col("content"), "ISO-8859-1"))
     files = uploads.select(
-        "path",
-        is_unsupported(F.col("path"), F.col("content")).alias("unsupported"),
-        text_lines.alias("_lines"),
-    )
+        "path", is_unsupported(F.col("path"), F.col("content")).alias("unsupported"),
+        csv_records(F.decode(F.col("content"), "ISO-8859-1")).alias("_lines"))
     names = F.transform(csv_fields(F.get(F.col("_lines"), 0)), normalize_header_column)
-    wanted = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
-    body = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(1)))
-    staged = files.select(
+    body = F.filter(F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(1))), lambda line: line != "")
+    files = files.select(
         "path", "unsupported",
-        F.transform(wanted, lambda c: F.array_position(names, c).cast("int")).alias("_pos"),
-        F.when(F.col("unsupported"), F.lit(0)).otherwise(F.size(F.filter(body, lambda x: x != "")))
-        .cast("bigint").alias("lines_read"),
-        body.alias("_body"),
-    )
-    missing = F.array_contains(F.col("_pos"), F.lit(0))
-    return staged.select(
-        "path", "unsupported", missing.alias("missing"), "_pos", "lines_read",
-        F.when(~F.col("unsupported") & ~missing, F.col("_body")).alias("_data"),
-    )
-
-
-def raw_upload_lines(files: DataFrame) -> DataFrame:
-    """Data lines of readable files with all required columns, as raw text fields.
-
-    Columns: path, line_number, invoice, customer_id, invoicedate, quantity, price.
-    """
-    # The outer form keeps the optimizer from inferring a size filter on ``_data``
-    # and copying the whole decoding step into it; the null rows it adds for
-    # skipped files are dropped right after.
-    exploded = files.select("path", "_pos", F.posexplode_outer("_data").alias("_i", "_line"))
+        F.transform(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), lambda c: F.array_position(names, c).cast("int")).alias("_pos"),
+        F.when(~F.col("unsupported"), body).alias("_data"))
     # A file is one row, so all its lines start in one task; dealing the lines
     # out by (path, line) spreads the parsing of even a very large file.
-    exploded = exploded.filter(F.col("_line").isNotNull() & (F.col("_line") != "")).repartition("path", "_i")
-    fields = exploded.select(
-        "path", (F.col("_i") + 1).cast("bigint").alias("line_number"), "_pos",
-        csv_fields(F.col("_line")).alias("_fields"),
-    )
-    return fields.select(
-        "path", "line_number",
-        *[F.try_element_at(F.col("_fields"), F.get(F.col("_pos"), i)).alias(c)
-          for i, c in enumerate(REQUIRED_COLUMNS)],
-    )
+    lines = files.select("path", "unsupported", present_columns("_pos").alias("present"), "_pos",
+                         F.posexplode_outer("_data").alias("_i", "_line")).repartition("path", "_i")
+    lines = lines.select("path", "unsupported", "present", (F.col("_i") + 1).cast("bigint").alias("line_number"), "_pos",
+                         csv_fields(F.col("_line")).alias("_fields"))
+    return lines.select(
+        "path", "unsupported", "present", "line_number",
+        *[F.when(F.get("_pos", F.lit(i)) > 0, F.try_element_at(F.col("_fields"), F.greatest(F.get("_pos", F.lit(i)), F.lit(1)))).alias(c)
+          for i, c in enumerate(REQUIRED_COLUMNS)])
