@@ -79,3 +79,18 @@ def segment_revenue_trend(tx: DataFrame, scored: DataFrame) -> DataFrame:
         F.sum("revenue").alias("_spend"))
     return monthly.join(scored.select("customer_id", "segment"), "customer_id").groupBy("month", "segment").agg(
         F.sum("_spend").cast("double").alias("revenue"))
+
+
+def customer_segment_history(tx: DataFrame) -> DataFrame:
+    """Each customer's segments as dated periods: ``customer_id, segment, valid_from, valid_to, months``.
+
+    Customers are scored at every month-end, as in :func:`segment_trend_monthly`; a scoring holds from the first day of the
+    next month until the next one. Scorings in a row with the same segment make one period, and the last one is open.
+    """
+    scored = score_customers(month_end_metrics(tx), group_cols=["month"]).select("customer_id", "month", "segment")
+    in_order = Window.partitionBy("customer_id").orderBy("month")  # a row per month at most
+    changed = F.coalesce(F.col("segment") != F.lag("segment").over(in_order), F.lit(True))
+    periods = scored.withColumn("changed", changed).withColumn("period", F.count_if("changed").over(in_order)).groupBy(
+        "customer_id", "period", "segment").agg(F.add_months(F.min("month"), 1).alias("valid_from"), F.count("*").alias("months"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return periods.select("customer_id", "segment", "valid_from", valid_to.alias("valid_to"), "months")

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import cohorts, funnel, reports
+from tillsight.operators import cohorts, funnel, reports, subscriptions
 from tillsight.operators.rfm import reported, score_transactions
 from tillsight.plans.retail import clean_lines
 from tillsight.sources.tables import read_grocery_transactions, read_subscription_transactions
@@ -44,6 +44,11 @@ def subscription_cohort_retention(spark: SparkSession, data_dir: str) -> DataFra
     return cohorts.retention_matrix(cohorts.cohort_counts(read_subscription_transactions(spark, data_dir)))
 
 
+def subscription_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's yearly subscription revenue explained against the year before."""
+    return subscriptions.revenue_bridge(read_subscription_transactions(spark, data_dir))
+
+
 def grocery_second_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and second distinct order days of every grocery customer."""
     return funnel.second_purchase(read_grocery_transactions(spark, data_dir))

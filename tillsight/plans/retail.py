@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import approx, cleaning, cohorts, funnel, history, reports, segments
+from tillsight.operators import approx, baskets, cleaning, cohorts, funnel, history, outlook, reports, returns, segments
 from tillsight.operators.metrics import as_reported_metrics, customer_metrics
 from tillsight.operators.rfm import rank_customers, reported, score_transactions
 from tillsight.sources.sinks import written_table
@@ -183,7 +183,48 @@ def segment_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.segment_revenue_trend(tx, score_transactions(tx))
 
 
+def _written_lines(spark: SparkSession, data_dir: str, columns=("customer_id", "invoice", "invoice_date", "revenue")) -> DataFrame:
+    """Cleaned lines written once, for jobs that read them several times."""
+    raw = read_retail_lines(spark, data_dir, (*RETAIL_REQUIRED, *[c for c in columns if c == "stock_code"]))
+    clean = cleaning.clean_retail_lines(raw, passthrough=[c for c in columns if c == "stock_code"])
+    return written_table(clean.select(*columns), "purchase-lines")
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected spend of every customer over the next year."""
+    return outlook.customer_lifetime_value(_written_lines(spark, data_dir))
+
+
+def segment_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many neglected customers moved to the segment that the playbook predicts, in time."""
+    return outlook.segment_drift_check(_written_lines(spark, data_dir))
+
+
+def win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lapsed valuable customers: whom to contact first, by when, and what they bought last."""
+    tx = _written_lines(spark, data_dir, ("customer_id", "invoice", "invoice_date", "revenue", "stock_code"))
+    return outlook.win_back_list(tx, written_table(score_transactions(tx), "scored-customers"))
+
+
+def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's segments as dated periods, rescored at each month-end."""
+    return history.customer_segment_history(_written_lines(spark, data_dir))
+
+
+def trace_returns(spark: SparkSession, data_dir: str, unread_path: str | None = None) -> DataFrame:
+    """Every return with the purchase that it takes back; return lines that can't be read go to a table of their own."""
+    found, unread = returns.return_lines(read_retail_lines(spark, data_dir))
+    written_table(unread, "unread-returns", unread_path)
+    tx = cleaning.clean_retail_lines(read_retail_lines(spark, data_dir, (*RETAIL_REQUIRED, "stock_code")), passthrough=("stock_code",))
+    return returns.trace_returns(found, tx)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the five most often bought with it beyond chance."""
+    return baskets.bought_together(
+        cleaning.clean_retail_lines(read_retail_lines(spark, data_dir, (*RETAIL_REQUIRED, "stock_code")), passthrough=("stock_code",)))
+
+
 def union_extracts(*extracts: DataFrame) -> DataFrame:
     """Append raw extracts with differently spelled headers into one raw table."""
     return cleaning.union_extracts(*extracts)
-

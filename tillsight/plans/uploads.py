@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import cohorts, funnel, reports
+from tillsight.operators import cohorts, funnel, reports, targeting
 from tillsight.operators.cleaning import (
     BAD_CUSTOMER_ID,
     BAD_DATE,
@@ -26,9 +26,11 @@ from tillsight.operators.cleaning import (
     kept_lines,
     tag_lines,
 )
+from tillsight.operators.ranking import add_rank
 from tillsight.operators.rfm import reported, score_transactions
+from tillsight.operators.segments import DEFAULT_EXPORT_SEGMENTS
 from tillsight.session import checkpoint_dir
-from tillsight.sources.sinks import written_table
+from tillsight.sources.sinks import write_csv_files, written_table
 from tillsight.sources.tables import read_table
 from tillsight.sources.uploads import EMPTY, MISSING_COLUMN, UNSUPPORTED, raw_upload_lines
 from tillsight.sources.workbooks import raw_workbook_lines
@@ -181,3 +183,25 @@ def cohort_retention_per_upload(spark: SparkSession, data_dir: str) -> DataFrame
     """Trimmed monthly cohort retention within each accepted file."""
     counts = cohorts.cohort_counts(_upload_tx(spark, data_dir), ["path"])
     return cohorts.retention_matrix(counts, ["path"])
+
+
+def upload_targeting_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every accepted upload's customers by spend, and whether the default targeting list has them; both also as CSV files.
+
+    Each upload, CSV file or workbook, has a folder named by its path, with ``customers.csv`` and the targeting list. Without
+    ``out_dir`` the folders are new ones under the session's shared checkpoint folder.
+    """
+    fields = ("path", "customer_id", "invoice", "invoice_date", "revenue")
+    tx = accepted_lines(read_uploads(spark, data_dir)).select(*fields).union(
+        accepted_sheet_lines(read_workbooks(spark, data_dir)).select(*fields))
+    ranked = add_rank(score_transactions(tx, ["path"]), [F.col("monetary").desc(), F.col("customer_id").asc()], "position", ["path"])
+    rows = written_table(ranked.select(
+        "path", "position", "customer_id", "segment", "recency", "frequency", targeting.total_spend().alias("total_spend"),
+        "r_score", "f_score", "m_score", "rfm_score", F.col("segment").isin(*DEFAULT_EXPORT_SEGMENTS).alias("exported")), "upload-customers")
+    out_dir = out_dir or _new_table(spark, "upload-targeting")
+    paths = [r.path for r in rows.select("path").distinct().collect()]  # a row per folder to write
+    for name, labels, chosen in (("customers.csv", targeting.CUSTOMER_LABELS, rows),
+                                 (targeting.targeting_file_name(DEFAULT_EXPORT_SEGMENTS), targeting.EXPORT_LABELS, rows.where("exported"))):
+        files = chosen.select(F.concat(F.ltrim(F.col("path"), F.lit("/")), F.lit(f"/{name}")).alias("file"), *targeting.labelled("£", labels), "position")
+        write_csv_files(files, out_dir, [f"{path.lstrip('/')}/{name}" for path in paths], [F.col("position")], without=("position",))
+    return rows

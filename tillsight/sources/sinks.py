@@ -50,11 +50,12 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     return target.toString()
 
 
-def write_csv_files(rows: DataFrame, folder: str, files: list[str], order: list[Column]) -> None:
+def write_csv_files(rows: DataFrame, folder: str, files: list[str], order: list[Column],
+                    without: tuple[str, ...] = ()) -> None:
     """Write many named UTF-8 CSV files with a header in one job.
 
-    ``rows`` has a column ``file`` with each row's path under ``folder``, which is left out; the others make the header. The
-    rows of a file follow ``order`` and go through one task, which sorts on disk where needed. Each of ``files`` without
+    ``rows`` has a column ``file`` with each row's path under ``folder``, which is left out, like the columns
+    ``without``; the others make the header. The rows of a file follow ``order`` and go through one task, which sorts on disk where needed. Each of ``files`` without
     rows has a header only. Fails if any of them exists.
     """
     spark = rows.sparkSession
@@ -64,7 +65,7 @@ def write_csv_files(rows: DataFrame, folder: str, files: list[str], order: list[
             raise FileExistsError(target.toString())
         fs.mkdirs(target.getParent())
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (rows.repartition("file").sortWithinPartitions("file", *order).write.partitionBy("file")
+    (rows.repartition("file").sortWithinPartitions("file", *order).drop(*without).write.partitionBy("file")
      .option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(staging))
     fs, staged = _fs_path(spark, staging)
     for status in fs.listStatus(staged):
@@ -72,7 +73,7 @@ def write_csv_files(rows: DataFrame, folder: str, files: list[str], order: list[
         if name == "file":
             [part] = [s.getPath() for s in fs.listStatus(status.getPath())]
             fs.rename(part, targets.pop(unquote(value))[1])
-    header = ",".join(c for c in rows.columns if c != "file") + "\n"
+    header = ",".join(c for c in rows.columns if c not in ("file", *without)) + "\n"
     for fs, target in targets.values():
         out = fs.create(target, False)
         out.write(bytearray(header.encode()))
