@@ -151,6 +151,20 @@ def test_mix_meets_targets_and_repeats(docs, no_docs, rows):
     assert mixing.with_copies(no_docs).count() == 0
 
 
+def test_mix_keeps_columns_named_like_its_own(docs):
+    clashing = docs.where("doc_id < 60").selectExpr("*", "'w' AS weight", "'k' AS key", "'r' AS rank", "7 AS `size`", "1 AS row", "2 AS document")
+    found = mixing.with_copies(clashing)
+    assert found.select("weight", "key", "rank", "row", "document").distinct().collect() == [("w", "k", "r", 1, 2)]
+    assert found.columns == ["doc_id", "text", "source", "weight", "key", "rank", "row", "document", "size", "source_size", "target", "copies"]
+    assert mixing.mixed(clashing).columns == clashing.columns
+
+
+def test_copies_go_to_different_sequences(docs):
+    placed = packing.pack_documents(docs.where("doc_id < 60").union(docs.where("doc_id < 60")).withColumn("weight", F.lit(1)))
+    # two different texts share the id 3
+    assert placed.where("doc_id != 3").groupBy("shard", "sequence", "doc_id", "piece").count().where("count > 1").count() == 0
+
+
 def test_packed_sequences_hold_every_word_once(docs, no_docs, rows):
     placed = packing.pack_documents(docs, (64, 128, 512)).collect()
     assert sum(r.length for r in placed) == sum(len(words(t)) for _, t, _ in rows)
@@ -261,6 +275,24 @@ def test_chain_marginals_equal_enumeration():
     assert np.allclose(model.marginals(pull, first), expected)
 
 
+def test_tiny_training_texts_give_numbers(spark):
+    """Made-up texts of fewer words than one training window."""
+    tagger = toxicity.train(pa.array(["zorg a", "zorg b", "zorg c", "zorg d", "e f", "g h", "i", "j"]), [1] * 4 + [0] * 4)
+    table = spark.createDataFrame([(1, "zorg x"), (2, "e f"), (3, None)], "doc_id long, text string")
+    assert all(0 <= r.score <= 1 for r in toxicity.score_documents(table, tagger).collect())
+
+
+def test_stems_that_a_text_comes_back_to(spark):
+    """Made-up texts: a stem is toxic only where several words have it."""
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    once = [" ".join([*(word() for _ in range(40)), f"plomek{word()}"]) for _ in range(200)]
+    often = [" ".join(f"plomek{word()}" if i % 8 == 0 else word() for i in range(40)) for _ in range(200)]
+    tagger = toxicity.train(pa.array(once[:150] + often[:150]), [0] * 150 + [1] * 150)
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(once[150:] + often[150:])], "doc_id long, text string")
+    assert all((r.score >= 0.7) == (r.doc_id >= 50) for r in toxicity.score_documents(table, tagger).collect())
+
+
 def test_classifiers_separate_unseen_documents(spark):
     """Made-up classes: shouted words are bad, and words that begin with ``zorg`` are toxic."""
     draw = random.Random(4)

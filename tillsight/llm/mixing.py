@@ -116,15 +116,17 @@ def with_copies(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     named like the added ones are replaced. Repeated rows get the same copies each.
     """
     added = ("size", "source_size", "target", "copies")
-    keyed = docs.drop(*added).withColumn("size", word_count(F.col("text"))).withColumn("key", row_key("doc_id", "text"))
+    # the row travels as one value, so that no working column meets one of its own
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added])
+    keyed = docs.select(others.alias("row"), "source", word_count(F.col("text")).alias("size"), row_key("doc_id", "text").alias("key"))
     rules = sampling_rules(stored(keyed.select("source", "size", "key"), "mix-sizes"), weights, share, max_copies)
     extra = F.coalesce(_drawn() | (F.col("key") == F.col("closing")), F.lit(False))
     return _ranked(keyed, rules).withColumn("copies", F.col("certain") + extra.cast("long")).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in added], *added)
+        "row.*", *added)
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as many times as it is due, with the columns of ``docs``."""
-    due = with_copies(docs, **options).where("copies > 0")
-    return due.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "doc_id", "source", "text")
+    due = with_copies(whole, **options).where("copies > 0")
+    return due.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

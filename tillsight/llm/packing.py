@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.sql_text import row_key, word_count
@@ -90,19 +90,24 @@ def pack_texts(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataF
 
     Texts keep their white space: the pieces of a document, end to end, are its text.
     """
-    placed = _placed(docs, capacities, word_count(F.col("text")))
+    placed, longest = _placed(docs, capacities, word_count(F.col("text"))), max(capacities)
+    # a text with more words than the longest sequence has at least so many characters; each is cut into words once
+    cut = F.when(F.length("text") > 2 * longest, F.regexp_extract_all("text", F.lit(_WORD_IN_PLACE), F.lit(0)))
+    texts = docs.select(row_key("doc_id", "text").alias("key"), "text", cut.alias("words"))
+    last = F.floor((F.greatest(F.size("words"), F.lit(1)) - 1) / longest)
+    pieces = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda i: F.array_join(
+        F.slice("words", (i * longest + 1).cast("int"), F.lit(longest)), ""))
+    whole = F.col("words").isNull() | (F.size("words") <= longest)
+    texts = texts.select("key", F.posexplode(F.when(whole, F.array("text")).otherwise(pieces)).alias("piece", "text"))
     # repeated rows have a place each but share their text
-    texts = docs.select(row_key("doc_id", "text").alias("key"), "text").dropDuplicates(["key"])
-    whole = (F.col("start") == 0) & (F.col("length") < max(capacities))
-    in_place = F.regexp_extract_all("text", F.lit(_WORD_IN_PLACE), F.lit(0))
-    piece = F.array_join(F.slice(in_place, (F.col("start") + 1).cast("int"), F.col("length").cast("int")), "")
-    return placed.join(texts, "key").withColumn("text", F.when(whole, F.col("text")).otherwise(piece)).drop("key")
+    texts = texts.withColumn("piece", F.col("piece").cast("long")).dropDuplicates(["key", "piece"])
+    return placed.join(texts, ["key", "piece"]).select(*[c for c in placed.columns if c != "key"], "text")
 
 
 def _placed(docs: DataFrame, capacities: Sequence[int], size: Column) -> DataFrame:
     """What ``pack_documents`` returns, with the ``key`` of each document's row."""
     pieces = pieces_of(docs, size, max(capacities))
-    shards = max(1, -(-pieces.count() // SHARD_PIECES))
+    shards = max(2, -(-pieces.count() // SHARD_PIECES))
     schema = ("shard long, sequence long, capacity long, offset long, doc_id long, piece long, start long, length long, key long")
 
     def pack_shard(table: pa.Table) -> pa.Table:
@@ -112,5 +117,8 @@ def _placed(docs: DataFrame, capacities: Sequence[int], size: Column) -> DataFra
         return pa.table({"shard": table["shard"], "sequence": bins, "capacity": final[bins], "offset": offsets,
                          **{c: table[c] for c in ("doc_id", "piece", "start", "length", "key")}})
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(F.lit(7), "key", "piece"), F.lit(shards)))
+    # copies of a row go to different shards, so that no sequence repeats a text
+    copy = F.row_number().over(Window.partitionBy("key", "piece").orderBy("start"))
+    dealt = pieces.withColumn("copy", copy).withColumn(
+        "shard", F.pmod(F.xxhash64(F.lit(7), "key", "piece") % shards + F.col("copy"), F.lit(shards))).drop("copy")
     return dealt.groupBy("shard").applyInArrow(pack_shard, schema)

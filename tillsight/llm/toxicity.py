@@ -2,7 +2,7 @@
 
 Labels say which documents are toxic, not which words. Tokens are labelled first: a word counts as toxic if it is, or begins
 with, something that toxic training documents hold far too often for chance and others don't. A two-state
-chain over hashed word and word-beginning features is then fitted to those tokens. In scoring, forward and backward passes
+chain over hashed features of words, their beginnings and how often a text comes back to one is then fitted to those tokens. In scoring, forward and backward passes
 give every word its marginal probability; a document scores its highest one, and runs of likely words are its spans.
 
 With two states, the messages of either pass reduce to one ratio per word, computed for many documents at a time.
@@ -22,13 +22,22 @@ from tillsight.llm.tokens import Words, mix, slices
 
 BUCKETS = 1 << 18
 BEGINNINGS = (4, 5, 6)  # bytes
+OFTEN, WITHIN = 3, 150  # words
 SAMPLE = {0: 2500, 1: 1200}  # at most so many labelled documents of each class are used for training
 WINDOW = 32  # words that training looks at together
 
 
 def features(words: Words) -> np.ndarray:
-    """Hashes of each word and of its beginnings: a row per word. A word shorter than a beginning repeats its own."""
-    return np.stack([words.hashes(), *[words.hash(words.start, np.minimum(words.start + n, words.end)) for n in BEGINNINGS]], axis=1)
+    """Hashes of each word and of its beginnings: a row per word. A word shorter than a beginning repeats its own.
+
+    The last one stands for a beginning that at least ``OFTEN`` words of the same text share, and one in ``WITHIN``; it repeats
+    the word's own where fewer do. A text may be toxic for coming back to a stem that is harmless once.
+    """
+    own, text = words.hashes(), words.text_of_word()
+    found = [words.hash(words.start, np.minimum(words.start + n, words.end)) for n in BEGINNINGS]
+    _, number, count = np.unique(mix(found[-1] + mix(text.astype(np.uint64))), return_inverse=True, return_counts=True)
+    often = count[number] >= np.maximum(OFTEN, np.diff(words.first)[text] / WITHIN)
+    return np.stack([own, *found, np.where(often, mix(found[-1] + np.uint64(OFTEN)), own)], axis=1)
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -138,22 +147,26 @@ def train(texts: pa.Array, labels: list[int], epochs: int = 3, rate: float = 0.5
     if not truth.any():
         return model
     random = np.random.default_rng(seed)
-    buckets = _buckets(of_words)
-    windows = np.arange(len(truth) // WINDOW)
+    buckets, squares = _buckets(of_words), np.ones(BUCKETS)
+    windows = np.arange(-(-len(truth) // WINDOW))  # the last one goes on with the first words
     for epoch in range(epochs):
         for batch in np.array_split(random.permutation(windows), max(1, len(windows) // 512)):
-            at = (batch[:, None] * WINDOW + np.arange(WINDOW)).ravel()
-            _descend(model, buckets[at], truth[at], rate / (1 + epoch))
+            at = (batch[:, None] * WINDOW + np.arange(WINDOW)).ravel() % len(truth)
+            _descend(model, buckets[at], truth[at], rate / (1 + epoch), squares)
     return model
 
 
-def _descend(model: ToxicityTagger, buckets: np.ndarray, truth: np.ndarray, rate: float) -> None:
-    """One step: expected minus observed counts, for words from the marginals and for moves from the pairs."""
+def _descend(model: ToxicityTagger, buckets: np.ndarray, truth: np.ndarray, rate: float, squares: np.ndarray) -> None:
+    """One step: expected minus observed counts, for words from the marginals and for moves from the pairs.
+
+    ``squares`` adds up each feature's squared slopes, which shorten its steps, so that a frequent one doesn't overshoot.
+    """
     pull = np.clip(model.weights[buckets].sum(axis=1) + model.bias, -30, 30)
     chance = model.marginals(pull, np.arange(0, len(truth) + 1, WINDOW))
     miss = chance - truth
     sums = np.bincount(buckets.ravel(), np.repeat(miss, buckets.shape[1]), minlength=BUCKETS)
-    model.weights -= rate * sums
+    squares += sums ** 2
+    model.weights -= 4 * rate * sums / np.sqrt(squares)
     model.bias -= rate * miss.mean()
     p, t = chance.reshape(-1, WINDOW), truth.reshape(-1, WINDOW)
     moves = np.exp(model.moves)
