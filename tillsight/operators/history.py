@@ -16,16 +16,17 @@ from tillsight.operators.rfm import score_customers, score_transactions
 def segment_migration(tx: DataFrame, cutoff: str = "2022-03-01 00:00:00") -> DataFrame:
     """Customers per (segment before the cut-off, segment on all data).
 
-    ``from_segment`` is null for customers with no line before the cut-off.
-    Counts add up to the customers scored on all data.
+    ``from_segment`` is null for customers with no line before the cut-off. Counts add up to the customers scored on all data.
+    Lines are folded once by customer and invoice, and one pass scores both points in time.
     """
-    before = tx.filter(F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz"))
-    early = score_transactions(before).select(
-        "customer_id", F.col("segment").alias("from_segment"))
-    late = score_transactions(tx).select("customer_id", F.col("segment").alias("to_segment"))
-    return late.join(early, "customer_id", "left").groupBy("from_segment", "to_segment").agg(
-        F.count(F.lit(1)).cast("bigint").alias("customers")
-    )
+    early = F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz")
+    folded = tx.groupBy("customer_id", "invoice", early.alias("early")).agg(
+        F.max("invoice_date").alias("invoice_date"), F.sum("revenue").alias("revenue"))
+    points = F.when(F.col("early"), F.array(F.lit("from"), F.lit("to"))).otherwise(F.array(F.lit("to")))
+    scored = score_transactions(folded.withColumn("point", F.explode(points)), ["point"])
+    return scored.groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("point") == p, F.col("segment"))).alias(f"{p}_segment") for p in ("from", "to")]
+    ).groupBy("from_segment", "to_segment").agg(F.count("*").alias("customers"))
 
 
 def month_end_metrics(tx: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, total revenue, average order value, mean orders and mean recency."""
-    tx = clean_lines(spark, data_dir)
+    tx = _written_lines(spark, data_dir)
     return reports.headline_kpis(tx, score_transactions(tx))
 
 
@@ -153,7 +153,7 @@ def second_purchase_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-purchase conversion per segment."""
-    tx = clean_lines(spark, data_dir)
+    tx = _written_lines(spark, data_dir)
     return funnel.funnel_by_segment(funnel.second_purchase(tx), score_transactions(tx))
 
 
@@ -174,12 +174,12 @@ def segment_migration_matrix(spark: SparkSession, data_dir: str, cutoff: str = "
 
 def segment_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment sizes and revenue at every month-end, rescored on the data known then."""
-    return history.segment_trend_monthly(clean_lines(spark, data_dir))
+    return history.segment_trend_monthly(_written_lines(spark, data_dir))
 
 
 def segment_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by segment, with every customer in the segment they hold at the end of the data."""
-    tx = clean_lines(spark, data_dir)
+    tx = _written_lines(spark, data_dir)
     return history.segment_revenue_trend(tx, score_transactions(tx))
 
 
