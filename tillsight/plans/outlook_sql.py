@@ -1,6 +1,9 @@
 """Expected-result SQL (DuckDB dialect) for jobs on what customers do next, what they return and what they buy together."""
 
-from tillsight.plans.retail_sql import CLEAN_RETAIL_LINES_SQL, RETAIL_SCORES_SQL, SUBSCRIPTION_LINES_SQL, TAGGED_RETAIL_LINES_SQL, _scores, _TS
+from tillsight.plans.retail_sql import (
+    CLEAN_RETAIL_LINES_SQL, GROCERY_LINES_SQL, RETAIL_SCORES_SQL, SUBSCRIPTION_LINES_SQL, TAGGED_RETAIL_LINES_SQL,
+    _SCORE, _SEGMENT, _scores, _TS,
+)
 
 _PLAYBOOK = """(VALUES ('Champions', 'Loyal Customers', 90), ('Loyal Customers', 'Need Attention', 60), ('New Customers', 'Promising', 30),
   ('Potential Loyalists', 'Promising', 45), ('Promising', 'Hibernating', 60), ('Need Attention', 'At Risk', 30),
@@ -97,3 +100,46 @@ b AS (SELECT month, coalesce(sum(before), 0) AS previous_revenue, coalesce(sum(n
         coalesce(sum(before) FILTER (now IS NULL), 0) AS lost_revenue, coalesce(sum(now), 0) AS current_revenue
       FROM months LEFT JOIN a USING (month) GROUP BY 1)
 SELECT *, 100 * CAST(current_revenue - new_revenue AS DOUBLE) / nullif(CAST(previous_revenue AS DOUBLE), 0) AS retained_pct FROM b"""
+
+# What customers on exported targeting lists bought in the 30 days after the export.
+CAMPAIGN_RESULTS_SQL = f"""
+WITH l AS (
+  SELECT 'retail' AS dataset, customer_id, invoice, invoice_date, revenue FROM ({CLEAN_RETAIL_LINES_SQL})
+  UNION ALL SELECT 'grocery', customer_id, invoice, invoice_date, revenue FROM ({GROCERY_LINES_SQL})
+  UNION ALL SELECT 'subscription', customer_id, invoice, invoice_date, revenue FROM ({SUBSCRIPTION_LINES_SQL})),
+q AS (SELECT request_id, dataset, segments, CAST(requested_at AS TIMESTAMP) AS start, CAST(requested_at AS TIMESTAMP) + INTERVAL 30 DAY AS stop
+      FROM dashboard_requests WHERE request_kind = 'export'),
+m AS (SELECT request_id, customer_id, max(invoice_date) AS latest, count(DISTINCT invoice) AS frequency, sum(revenue) AS monetary
+      FROM q JOIN l USING (dataset) WHERE invoice_date < start GROUP BY ALL),
+d AS (SELECT *, (epoch_us(max(latest) OVER w) + 86400000000 - epoch_us(latest)) // 86400000000 AS recency, count(*) OVER w AS n
+      FROM m WINDOW w AS (PARTITION BY request_id)),
+k AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY recency DESC, customer_id) AS rr,
+        row_number() OVER (PARTITION BY request_id ORDER BY frequency, customer_id) AS fr,
+        row_number() OVER (PARTITION BY request_id ORDER BY monetary, customer_id) AS mr FROM d),
+sc AS (SELECT request_id, customer_id, {_SCORE.format(k="rr")} AS r_score, {_SCORE.format(k="fr")} AS f_score,
+         {_SCORE.format(k="mr")} AS m_score FROM k),
+b AS (SELECT request_id, customer_id, sum(revenue) AS spend FROM q JOIN l USING (dataset)
+      WHERE invoice_date >= start AND invoice_date < stop GROUP BY ALL),
+o AS (SELECT request_id, {_SEGMENT} AS segment, count(*) AS listed, count(spend) AS bought, CAST(sum(spend) AS DOUBLE) AS revenue
+      FROM sc LEFT JOIN b USING (request_id, customer_id) GROUP BY ALL),
+e AS (SELECT request_id, unnest(list_distinct(segments)) AS segment,
+             (SELECT max(invoice_date) FROM l WHERE l.dataset = q.dataset) >= stop AS known FROM q)
+SELECT request_id, segment, coalesce(listed, 0) AS listed, CASE WHEN known THEN coalesce(bought, 0) END AS bought,
+       CASE WHEN known THEN coalesce(revenue, 0) END AS revenue, CASE WHEN known AND listed > 0 THEN 100.0 * bought / listed END AS bought_pct
+FROM e LEFT JOIN o USING (request_id, segment)"""
+
+# The learned chance that a retail customer buys again within 90 days, from two points in time.
+REPURCHASE_FORECAST_SQL = f"""
+WITH c AS (SELECT customer_id, invoice_date AS bought_at FROM ({CLEAN_RETAIL_LINES_SQL})),
+t AS (SELECT k, (SELECT max(bought_at) FROM c) + INTERVAL 1 DAY - INTERVAL 90 DAY * k AS t FROM range(0, 200) r(k)),
+p AS (SELECT k, t, customer_id, min((epoch_us(t) - epoch_us(bought_at) - 1) // 86400000000) AS silence,
+             count(DISTINCT (epoch_us(t) - epoch_us(bought_at) - 1) // 86400000000) AS active FROM t JOIN c ON bought_at < t GROUP BY ALL),
+s AS (SELECT k, t, customer_id, length(bin(silence + 1)) AS q, length(bin(active)) AS a,
+             EXISTS (SELECT 1 FROM c WHERE c.customer_id = p.customer_id AND bought_at >= t AND bought_at < t + INTERVAL 90 DAY) AS again FROM p),
+f AS (SELECT * FROM range(0, 2) f(f) JOIN s ON k > f),
+o AS (SELECT f, avg(again::INT) AS overall, max(q) AS longest FROM f GROUP BY 1),
+oq AS (SELECT f, q, (sum(again::INT) + 10 * any_value(overall)) / (count(*) + 10) AS of_silence FROM f JOIN o USING (f) GROUP BY ALL),
+oa AS (SELECT f, q, a, (sum(again::INT) + 10 * any_value(of_silence)) / (count(*) + 10) AS rate FROM f JOIN oq USING (f, q) GROUP BY ALL)
+SELECT t AS as_of, customer_id, coalesce(rate, of_silence, overall) AS probability, CASE WHEN k = 1 THEN again END AS bought_again
+FROM s LEFT JOIN o ON o.f = k LEFT JOIN oq ON oq.f = k AND oq.q = least(s.q, longest)
+LEFT JOIN oa ON oa.f = k AND oa.q = least(s.q, longest) AND oa.a = s.a WHERE k < 2"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import approx, baskets, cleaning, cohorts, funnel, history, outlook, reports, returns, segments
+from tillsight.operators import approx, baskets, cleaning, cohorts, forecast, funnel, history, outlook, reports, returns, segments
 from tillsight.operators.metrics import as_reported_metrics, customer_metrics
 from tillsight.operators.rfm import rank_customers, reported, score_transactions
 from tillsight.sources.sinks import written_table
@@ -195,6 +195,11 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.customer_lifetime_value(_written_lines(spark, data_dir))
 
 
+def repurchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every customer is to buy again within 90 days, with a test on the last 90 days."""
+    return forecast.repurchase_forecast(_written_lines(spark, data_dir, ("customer_id", "invoice_date")))
+
+
 def segment_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many neglected customers moved to the segment that the playbook predicts, in time."""
     return outlook.segment_drift_check(_written_lines(spark, data_dir))

@@ -69,8 +69,23 @@ SELECT customer_id, max(invoice_date) AS last_purchase, count(DISTINCT invoice)
 FROM ({lines}) l GROUP BY customer_id"""
 
 
+# The score of rank k of n, and the segment of three scores.
+_SCORE = "CAST(CASE WHEN n <= 1 THEN 1 ELSE greatest(1, (5 * ({k} - 1) + n - 2) // (n - 1)) END AS INTEGER)"
+_SEGMENT = """CASE
+    WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+    WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Loyal Customers'
+    WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customers'
+    WHEN r_score >= 3 AND f_score >= 2 AND m_score >= 2 THEN 'Potential Loyalists'
+    WHEN r_score >= 3 AND f_score <= 2 AND m_score <= 2 THEN 'Promising'
+    WHEN r_score = 2 AND f_score >= 3 AND m_score >= 3 THEN 'Need Attention'
+    WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'Cannot Lose Them'
+    WHEN r_score <= 2 AND f_score >= 2 AND m_score >= 2 THEN 'At Risk'
+    WHEN r_score >= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Hibernating'
+    ELSE 'Lost'
+  END"""
+
+
 def _scores(lines: str) -> str:
-    score = "CAST(CASE WHEN n <= 1 THEN 1 ELSE greatest(1, (5 * ({k} - 1) + n - 2) // (n - 1)) END AS INTEGER)"
     return f"""
 WITH m AS ({_metrics(lines)}),
 s AS (SELECT max(last_purchase) + INTERVAL 1 DAY AS snapshot, count(*) AS n FROM m),
@@ -86,25 +101,14 @@ k AS (
   FROM r),
 sc AS (
   SELECT customer_id, last_purchase, recency, CAST(frequency AS BIGINT) AS frequency, monetary, rr, fr, mr, n,
-    {score.format(k='rr')} AS r_score,
-    {score.format(k='fr')} AS f_score,
-    {score.format(k='mr')} AS m_score
+    {_SCORE.format(k='rr')} AS r_score,
+    {_SCORE.format(k='fr')} AS f_score,
+    {_SCORE.format(k='mr')} AS m_score
   FROM k)
 SELECT customer_id, last_purchase, recency, frequency, monetary, r_score, f_score, m_score,
   CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score,
   r_score + f_score + m_score AS rfm_numeric,
-  CASE
-    WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
-    WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Loyal Customers'
-    WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customers'
-    WHEN r_score >= 3 AND f_score >= 2 AND m_score >= 2 THEN 'Potential Loyalists'
-    WHEN r_score >= 3 AND f_score <= 2 AND m_score <= 2 THEN 'Promising'
-    WHEN r_score = 2 AND f_score >= 3 AND m_score >= 3 THEN 'Need Attention'
-    WHEN r_score <= 2 AND f_score >= 4 AND m_score >= 4 THEN 'Cannot Lose Them'
-    WHEN r_score <= 2 AND f_score >= 2 AND m_score >= 2 THEN 'At Risk'
-    WHEN r_score >= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Hibernating'
-    ELSE 'Lost'
-  END AS segment,
+  {_SEGMENT} AS segment,
   rr AS recency_rank, fr AS frequency_rank, mr AS monetary_rank
 FROM sc"""
 
