@@ -3,13 +3,33 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillsight.session import checkpoint_dir
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query run inside as soon as that query ends.
+
+    Otherwise they stay until the JVM collects garbage, and a job of many steps holds those of most steps at once. Once a
+    table is written, nothing reads them again.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def written_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet table and return it as read back.
 
@@ -18,7 +38,8 @@ def written_table(df: DataFrame, name: str, path: str | None = None) -> DataFram
     """
     spark = df.sparkSession
     path = path or f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with freeing_shuffles(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
