@@ -54,3 +54,11 @@ def test_top_k_takes_large_components_and_repeated_ids(spark, rows):
     query = whole[20][1]
     best = sorted((-sum(a * b for a, b in zip(query, v)), i) for k, (i, v) in enumerate(whole) if k != 20)[:9]
     assert sorted(map(tuple, found.collect())) == [(20, n, i, -s) for n, (s, i) in enumerate(best, 1)]
+
+
+@pytest.mark.parametrize("search", [topk.top_k])
+def test_blocks_meet_without_a_broadcast(spark, search):
+    vectors = spark.range(100).select(
+        F.col("id").alias("vec_id"), (F.col("id") % 2).alias("label"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    plan = search(vectors, F.col("vec_id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [block" in plan and "BroadcastHashJoin [block" not in plan
