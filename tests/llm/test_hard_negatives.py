@@ -56,7 +56,7 @@ def test_top_k_takes_large_components_and_repeated_ids(spark, rows):
     assert sorted(map(tuple, found.collect())) == [(20, n, i, -s) for n, (s, i) in enumerate(best, 1)]
 
 
-@pytest.mark.parametrize("search", [topk.top_k])
+@pytest.mark.parametrize("search", [topk.top_k, hard_negatives.mine])
 def test_blocks_meet_without_a_broadcast(spark, search):
     vectors = spark.range(100).select(
         F.col("id").alias("vec_id"), (F.col("id") % 2).alias("label"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
