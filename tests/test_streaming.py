@@ -78,3 +78,11 @@ def test_refresh_resumes_without_double_counting(spark, landed, clean):
     assert refresh_customer_metrics(spark, landed, store) == 0
     expected = reported(score_transactions(clean))
     assert rows_of(rescored(spark, store), expected.columns) == rows_of(expected, expected.columns)
+
+
+def test_files_that_land_together_are_one_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-together-")
+    land(spark, f"{work}/landing", BATCHES)
+    handler = run_retail_stream(spark, "clean", f"{work}/landing", f"{work}/out", f"{work}/checkpoint", files_per_batch=None)
+    assert len(handler.log.committed()) == 1
+    assert handler.result().count() == 7

@@ -39,6 +39,7 @@ from tillsight.operators.cleaning import (
     tag_lines,
 )
 from tillsight.operators.rfm import reported, score_customers
+from tillsight.sources.sinks import written_table
 from tillsight.sources.tables import RETAIL_COLUMNS
 from tillsight.streaming.store import BatchLog
 
@@ -57,17 +58,16 @@ SCORED_SCHEMA = ("customer_id string, last_purchase timestamp_ntz, recency bigin
                  "r_score int, f_score int, m_score int, rfm_score string, rfm_numeric int, segment string")
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw retail lines as a stream over the landing folder, oldest files first."""
-    return (
-        spark.readStream.schema(RETAIL_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Raw retail lines as a stream over the landing folder, oldest files first; None takes all new files at once."""
+    reader = spark.readStream.schema(RETAIL_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process every file available now, one micro-batch at a time, then stop."""
+    """Process every file available now, then stop."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -77,13 +77,23 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def parsed_lines(lines: DataFrame, passthrough=()) -> DataFrame:
+    """Raw lines with their fields parsed and tagged; ``raw`` holds the given values of those with a bad id, number or date."""
+    tagged = tag_lines(retail_as_export(lines))
+    given = F.struct(*[F.col("invoicedate").alias(c) if c == "invoice_date" else F.col(c) for c in RETAIL_COLUMNS])
+    return tagged.select("invoice", "_customer_id", "_quantity", "_price", "_invoice_date", "clean_tag", *passthrough,
+                         F.when(F.col("clean_tag").isin(*ERROR_TAGS), given).alias("raw"))
+
+
+def set_aside(parsed: DataFrame, folder: str, passthrough=()) -> DataFrame:
+    """Kept lines of a parsed table; those with a bad id, number or date go to ``folder``/quarantine with the reason."""
+    parsed.filter(F.col("raw").isNotNull()).select("raw.*", F.col("clean_tag").alias("reason")).write.parquet(f"{folder}/quarantine")
+    return kept_lines(parsed, passthrough=list(passthrough))
+
+
 def clean_batch(batch: DataFrame, folder: str, passthrough=()) -> DataFrame:
-    """Kept lines of a batch; those with a bad id, number or date go to ``folder``/quarantine with the reason."""
-    tagged = tag_lines(retail_as_export(batch))
-    bad = tagged.filter(F.col("clean_tag").isin(*ERROR_TAGS))
-    bad.select(*[F.col("invoicedate").alias(c) if c == "invoice_date" else F.col(c) for c in RETAIL_COLUMNS],
-               F.col("clean_tag").alias("reason")).write.parquet(f"{folder}/quarantine")
-    return kept_lines(tagged, passthrough=list(passthrough))
+    """As :func:`set_aside`, for raw lines, which are parsed once and written before they are read for several tables."""
+    return set_aside(written_table(parsed_lines(batch, passthrough), "parsed-lines"), folder, passthrough)
 
 
 class RetailJob:
@@ -208,8 +218,12 @@ JOBS = {
 
 
 def run_retail_stream(spark: SparkSession, job: str, landing_dir: str, out_dir: str, checkpoint: str,
-                      files_per_batch: int = 1):
-    """Run one of :data:`JOBS` over everything in the landing folder and return the handler."""
+                      files_per_batch: int | None = 1):
+    """Run one of :data:`JOBS` over everything in the landing folder and return the handler.
+
+    Every micro-batch has the cost of updating the job's state. Where many files land together, ``files_per_batch=None``
+    takes all that are new in one micro-batch.
+    """
     handler = JOBS[job](spark, out_dir)
     run_to_end(landing_stream(spark, landing_dir, files_per_batch), handler, checkpoint)
     return handler
