@@ -86,3 +86,15 @@ def test_files_that_land_together_are_one_batch(spark):
     handler = run_retail_stream(spark, "clean", f"{work}/landing", f"{work}/out", f"{work}/checkpoint", files_per_batch=None)
     assert len(handler.log.committed()) == 1
     assert handler.result().count() == 7
+
+
+def test_refresh_reads_every_line_once(spark, landed):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(invoice):
+        read.add(1)
+        return invoice
+
+    lines = landed.withColumn("invoice", F.udf(counted, "string")("invoice"))
+    assert refresh_customer_metrics(spark, lines, tempfile.mkdtemp(prefix="refresh-once-")) == 3
+    assert read.value == sum(len(b) for b in BATCHES)

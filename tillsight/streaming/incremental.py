@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.rfm import reported, score_customers
-from tillsight.streaming.retail import METRICS_SCHEMA, clean_batch, merge_metrics
+from tillsight.sources.sinks import written_table
+from tillsight.streaming.retail import METRICS_SCHEMA, merge_metrics, parsed_lines, set_aside
 from tillsight.streaming.store import BatchLog
 
 DATES_SCHEMA = "extract_date date"
@@ -39,22 +40,22 @@ def refresh_customer_metrics(spark: SparkSession, landed: DataFrame, store_dir:
     )
     # One row per landing day: the calendar of the data, not the data itself.
     dates = [r.extract_date for r in pending.collect()]
-    merged = 0
-    for start in range(0, len(dates), dates_per_batch):
-        if max_batches is not None and merged >= max_batches:
-            break
-        chunk = dates[start:start + dates_per_batch]
+    chunks = [dates[start:start + dates_per_batch] for start in range(0, len(dates), dates_per_batch)][:max_batches]
+    if not chunks:
+        return 0
+    numbered = spark.createDataFrame([(d, i) for i, chunk in enumerate(chunks) for d in chunk], f"{DATES_SCHEMA}, batch int")
+    # All pending lines are read and parsed once, not once per merge.
+    parsed = written_table(parsed_lines(landed.join(F.broadcast(numbered), "extract_date"), ["batch"]), "pending-lines",
+                           partition_by=("batch",))
+    for i, chunk in enumerate(chunks):
         last = log.last()
-        batch_id = 0 if last is None else last[0] + 1
-        batch = landed.filter(F.col("extract_date").isin(chunk))
 
-        def write(folder: str, batch=batch, chunk=chunk) -> None:
-            merge_metrics(spark, log, clean_batch(batch, folder), folder)
+        def write(folder: str, i=i, chunk=chunk) -> None:
+            merge_metrics(spark, log, set_aside(parsed.filter(F.col("batch") == i), folder), folder)
             spark.createDataFrame([(d,) for d in chunk], DATES_SCHEMA).write.parquet(f"{folder}/dates")
 
-        log.run_once(batch_id, write)
-        merged += 1
-    return merged
+        log.run_once(0 if last is None else last[0] + 1, write)
+    return len(chunks)
 
 
 def stored_metrics(spark: SparkSession, store_dir: str) -> DataFrame:
