@@ -93,6 +93,18 @@ def test_shared_lines_stay_in_the_largest_document(docs, no_docs, rows):
     assert line_dedup.drop_shared_lines(no_docs).count() == 0
 
 
+def test_texts_are_cut_into_hashes_once(spark, docs):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    # The operator's last step reads the texts again, to drop the lines.
+    line_dedup.keep_bitmaps(docs.withColumn("text", F.udf(counted, "string")("text"))).collect()
+    assert read.value == docs.count()
+
+
 def test_measurements_and_policies(docs, no_docs, rows):
     def measured(text):
         w = words(text)
