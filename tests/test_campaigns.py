@@ -1,6 +1,8 @@
 """What listed customers bought after an export, worked out by hand."""
 
-from tillsight.operators.campaigns import campaign_results
+from datetime import datetime
+
+from tillsight.operators.campaigns import _standings, campaign_results
 
 
 def purchases(spark, rows):
@@ -46,3 +48,13 @@ def test_windows_that_overlap_each_count_their_purchases(spark):
                                (3, "shop", "2023-02-01 00:00:00", ["Lost"]), (4, "shop", "2023-03-01 00:00:00", ["Lost"])])
     assert results(requests, tx) == {(1, "Lost"): (1, 1, 6.0, 100.0), (2, "Lost"): (1, 1, 6.0, 100.0),
                                      (3, "Lost"): (1, 1, 4.0, 100.0), (4, "Lost"): (1, 0, 0.0, 0.0)}
+
+
+def test_customers_are_not_repeated_for_every_moment(spark):
+    # Bought before the 2nd moment, whose window was closed for the 1st, and again before the 51st.
+    activity = spark.createDataFrame(
+        [("shop", "1", 1, 1, datetime(2023, 1, 1), 3, 1), ("shop", "1", 50, 48, datetime(2023, 9, 1), 4, 2)],
+        "dataset string, customer_id string, past int, closed int, last_purchase timestamp_ntz, spend int, invoices long")
+    assert sorted((r.nth, r.until, r.frequency, r.monetary, r.spend) for r in _standings(activity).collect() if r.until) == [
+        (2, 49, 1, 3, None), (49, 51, 1, 3, 4)]
+    assert [(r.nth, r.frequency, r.monetary, r.spend) for r in _standings(activity).where("until is null").collect()] == [(51, 3, 7, None)]

@@ -29,13 +29,42 @@ def _activity(tx: DataFrame, moments: DataFrame, days: int) -> DataFrame:
     def passed(after: int):
         return F.size(F.filter("moments", lambda m: m + F.make_dt_interval(F.lit(after)) <= F.col("invoice_date")))
 
-    by_invoice = tx.join(F.broadcast(moments), "dataset").groupBy(
-        "dataset", "customer_id", "invoice", passed(0).alias("past"), passed(days).alias("closed")
-    ).agg(F.max("invoice_date").alias("last_purchase"), F.sum("revenue").alias("spend"))
+    # Dealt out first, so that no task has to hold the invoices of a whole file.
+    dealt = tx.repartition("dataset", "customer_id", "invoice").join(F.broadcast(moments), "dataset").select(
+        "dataset", "customer_id", "invoice", "invoice_date", "revenue", passed(0).alias("past"), passed(days).alias("closed"))
     earliest = F.row_number().over(Window.partitionBy("dataset", "customer_id", "invoice").orderBy("past", "closed")) == 1
-    return by_invoice.withColumn("new", earliest & F.col("invoice").isNotNull()).groupBy(
+    return dealt.withColumn("new", earliest & F.col("invoice").isNotNull()).groupBy(
         "dataset", "customer_id", "past", "closed"
-    ).agg(F.max("last_purchase").alias("last_purchase"), F.sum("spend").alias("spend"), F.count_if("new").alias("invoices"))
+    ).agg(F.max("invoice_date").alias("last_purchase"), F.sum("revenue").alias("spend"), F.count_if("new").alias("invoices"))
+
+
+def _standings(activity: DataFrame) -> DataFrame:
+    """What each customer had bought before a moment, and ``spend`` in the response window after it.
+
+    One row holds for the moments ``nth`` (from 1) to ``until``, its end excluded, null being the last moment's; nothing changes
+    between them. So customers aren't repeated for every moment before their purchases are summed. ``frequency`` is null where a
+    customer had not bought yet, ``spend`` where nothing was bought in the window.
+    """
+    responds = F.col("closed") < F.col("past")
+    paid = F.col("spend").isNotNull().cast("int")
+
+    def change(nth, counts, response, *known):
+        names = ("last_purchase", "invoices", "total")
+        return F.struct((nth + 1).alias("nth"), counts.alias("counts"), response.alias("response"), *[k.alias(n) for k, n in zip(known, names, strict=True)])
+
+    # A purchase answers the moments whose windows it is in, and is known at all later ones.
+    none = [F.lit(None).cast(activity.schema[c].dataType) for c in ("last_purchase", "invoices", "spend")]
+    opened = change(F.col("closed"), F.when(responds, paid), F.when(responds, F.col("spend")), *none)
+    known = change(F.col("past"), F.when(responds, -paid), F.when(responds, -F.col("spend")), F.col("last_purchase"), F.col("invoices"), F.col("spend"))
+    changes = activity.repartition("dataset", "customer_id").select("dataset", "customer_id", F.inline(F.array(opened, known)))
+    order = Window.partitionBy("dataset", "customer_id").orderBy("nth")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select(
+        "dataset", "customer_id", "nth", F.lead("nth").over(order).alias("until"),
+        F.max("last_purchase").over(so_far).alias("last_purchase"), F.sum("invoices").over(so_far).alias("frequency"),
+        F.sum("total").over(so_far).alias("monetary"),
+        F.when(F.sum("counts").over(so_far) > 0, F.sum("response").over(so_far)).alias("spend"),
+    ).where("until is null or until > nth")
 
 
 def campaign_results(requests: DataFrame, tx: DataFrame, days: int = RESPONSE_DAYS) -> DataFrame:
@@ -49,14 +78,11 @@ def campaign_results(requests: DataFrame, tx: DataFrame, days: int = RESPONSE_DA
         F.explode(F.array_distinct("segments")).alias("segment"))
     latest = written_table(tx.groupBy("dataset").agg(F.max("invoice_date").alias("latest")), "latest-purchases")
     moments = written_table(_moments(exports, latest), "scoring-moments")
-    activity = written_table(_activity(tx, moments, days), "customer-activity").join(F.broadcast(moments), "dataset")
-
-    known = activity.withColumn("moment", F.explode(F.expr("slice(moments, past + 1, size(moments))")))
-    scored = score_customers(known.groupBy("dataset", "moment", "customer_id").agg(
-        F.max("last_purchase").alias("last_purchase"), F.sum("invoices").alias("frequency"), F.sum("spend").alias("monetary")
-    ), ["dataset", "moment"])
-    bought = activity.withColumn("moment", F.explode(F.expr("slice(moments, closed + 1, past - closed)"))).groupBy(
-        "dataset", "moment", "customer_id").agg(F.sum("spend").alias("spend"))
+    standings = written_table(_standings(_activity(tx, moments, days)), "customer-standings").join(F.broadcast(moments), "dataset")
+    moment = F.explode(F.expr("slice(moments, nth, coalesce(until, size(moments) + 1) - nth)")).alias("moment")
+    scored = score_customers(standings.where("frequency is not null").select(
+        "dataset", moment, "customer_id", "last_purchase", "frequency", "monetary"), ["dataset", "moment"])
+    bought = standings.where("spend is not null").select("dataset", moment, "customer_id", "spend")
     outcome = scored.join(bought, ["dataset", "moment", "customer_id"], "left").groupBy("dataset", "moment", "segment").agg(
         F.count("*").alias("listed"), F.count("spend").alias("bought"), F.sum("spend").alias("revenue"))
 
