@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import cleaning, cohorts, funnel
 from tillsight.operators.metrics import as_reported_metrics, customer_metrics
 from tillsight.operators.rfm import reported, score_transactions
+from tillsight.streaming import retail
 from tillsight.streaming.incremental import refresh_customer_metrics, rescored
 from tillsight.streaming.retail import RETAIL_SCHEMA, run_retail_stream
 
@@ -88,6 +89,40 @@ def test_files_that_land_together_are_one_batch(spark):
     assert handler.result().count() == 7
 
 
+@pytest.mark.parametrize(("job", "most"), [("cohorts", 10)])
+def test_streams_write_folded_lines_only(spark, monkeypatch, job, most):
+    written, write = [], retail.written_table
+
+    def counted(df, *args, **kwargs):
+        table = write(df, *args, **kwargs)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(retail, "written_table", counted)
+    # Made-up lines: ten customers with two invoices on one day, of 25 lines each, and five lines without a customer.
+    lines = [(str(100 + n % 20), "A", "MUG", "1", "2023-01-01 10:00:00", "5.00", str(n % 10), "UK", "2023-01-02") for n in range(500)]
+    lines += [("900", "A", "MUG", "1", "2023-01-01 10:00:00", "5.00", None, "UK", "2023-01-02")] * 5
+    work = tempfile.mkdtemp(prefix=f"stream-folded-{job}-")
+    land(spark, f"{work}/landing", [lines])
+    handler = run_retail_stream(spark, job, f"{work}/landing", f"{work}/out", f"{work}/checkpoint")
+    assert written == [most + 1]
+    assert handler.quarantine().count() == 0
+
+
+@pytest.mark.parametrize("job", ["metrics", "cohorts", "second_purchase"])
+def test_stream_of_bad_lines_only_sets_all_aside(spark, job):
+    work = tempfile.mkdtemp(prefix=f"stream-bad-{job}-")
+    # Made-up lines whose id, price or date is deliberately unreadable.
+    bad = [("1", "A", "MUG", "1", "2023-01-01 10:00:00", "5.00", "CUST-1", "UK", "2023-01-02"),
+           ("2", "A", "MUG", "1", "2023-01-01 10:00:00", "five", "2", "UK", "2023-01-02"),
+           ("3", "A", "MUG", "1", "yesterday", "5.00", "3", "UK", "2023-01-02")]
+    land(spark, f"{work}/landing", [bad])
+    handler = run_retail_stream(spark, job, f"{work}/landing", f"{work}/out", f"{work}/checkpoint")
+    assert handler.result().count() == 0
+    assert sorted((r.invoice, r.reason) for r in handler.quarantine().collect()) == [
+        ("1", "bad_customer_id"), ("2", "bad_number"), ("3", "bad_date")]
+
+
 def test_refresh_reads_every_line_once(spark, landed):
     read = spark.sparkContext.accumulator(0)
 

@@ -26,15 +26,17 @@ State per job:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_start
 from tillsight.operators import cohorts
 from tillsight.operators.cleaning import (
     ERROR_TAGS,
+    KEPT,
     RETAIL_PASSTHROUGH,
     kept_lines,
+    purchase_fields,
     retail_as_export,
     tag_lines,
 )
@@ -85,9 +87,14 @@ def parsed_lines(lines: DataFrame, passthrough=()) -> DataFrame:
                          F.when(F.col("clean_tag").isin(*ERROR_TAGS), given).alias("raw"))
 
 
+def write_quarantine(parsed: DataFrame, folder: str) -> None:
+    """Write a parsed table's lines with a bad id, number or date to ``folder``/quarantine with the reason."""
+    parsed.filter(F.col("raw").isNotNull()).select("raw.*", F.col("clean_tag").alias("reason")).write.parquet(f"{folder}/quarantine")
+
+
 def set_aside(parsed: DataFrame, folder: str, passthrough=()) -> DataFrame:
     """Kept lines of a parsed table; those with a bad id, number or date go to ``folder``/quarantine with the reason."""
-    parsed.filter(F.col("raw").isNotNull()).select("raw.*", F.col("clean_tag").alias("reason")).write.parquet(f"{folder}/quarantine")
+    write_quarantine(parsed, folder)
     return kept_lines(parsed, passthrough=list(passthrough))
 
 
@@ -96,6 +103,23 @@ def clean_batch(batch: DataFrame, folder: str, passthrough=()) -> DataFrame:
     return set_aside(written_table(parsed_lines(batch, passthrough), "parsed-lines"), folder, passthrough)
 
 
+def folded_batch(batch: DataFrame, folder: str, keys: dict[str, Column], measures: tuple[Column, ...] = ()) -> DataFrame:
+    """Kept lines of a batch, folded to one row per customer and ``keys``, with ``measures``; bad lines are set aside.
+
+    Lines are folded as they are parsed, so only the folded rows are written. All lines that are not kept fold into one row
+    without a customer, which tells whether any has a bad id, number or date. Only then is the batch parsed again, for these.
+    """
+    parsed = parsed_lines(batch)
+    kept = F.col("clean_tag") == KEPT
+    lines = parsed.select(*[F.when(kept, c).alias(name) for name, c in purchase_fields().items()],
+                          F.col("clean_tag").isin(*ERROR_TAGS).alias("_bad"))
+    rows = lines.groupBy("customer_id", *[c.alias(name) for name, c in keys.items()]).agg(F.max("_bad").alias("_bad"), *measures)
+    folded = written_table(rows, "folded-lines")
+    if not folded.filter("_bad").isEmpty():
+        write_quarantine(parsed, folder)
+    return folded.filter(F.col("customer_id").isNotNull()).drop("_bad")
+
+
 class RetailJob:
     """A job's batch log, and the lines its batches have set aside."""
 
@@ -172,8 +196,8 @@ class CohortCounts(RetailJob):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         def write(folder: str) -> None:
             seen = self.log.read("months", MONTHS_SCHEMA)
-            months = clean_batch(batch, folder).select("customer_id", month_start(F.col("invoice_date")).alias("order_month"))
-            months.distinct().join(seen, ["customer_id", "order_month"], "left_anti").write.parquet(f"{folder}/months")
+            months = folded_batch(batch, folder, {"order_month": month_start(F.col("invoice_date"))})
+            months.join(seen, ["customer_id", "order_month"], "left_anti").write.parquet(f"{folder}/months")
             every = seen.unionByName(self.spark.read.schema(MONTHS_SCHEMA).parquet(f"{folder}/months"))
             as_lines = every.select("customer_id", F.col("order_month").cast("timestamp_ntz").alias("invoice_date"))
             cohorts.cohort_counts(as_lines).write.parquet(f"{folder}/counts")

@@ -13,6 +13,13 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
 
 
 class BatchLog:
@@ -64,12 +71,12 @@ class BatchLog:
         folders = [f"{folder}/{part}" for folder in self.committed().values()]
         folders = [f for f in folders if self._fs.exists(self._path(f))]
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def read_last(self, part: str, schema: str) -> DataFrame:
         """``part`` of the last committed batch (empty when none)."""
         last = self.last()
         if last is None or not self._fs.exists(self._path(f"{last[1]}/{part}")):
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(f"{last[1]}/{part}")
