@@ -120,6 +120,12 @@ def folded_batch(batch: DataFrame, folder: str, keys: dict[str, Column], measure
     return folded.filter(F.col("customer_id").isNotNull()).drop("_bad")
 
 
+def folded_invoices(batch: DataFrame, folder: str) -> DataFrame:
+    """Kept lines folded to one per customer and invoice: the latest time and the whole revenue."""
+    return folded_batch(batch, folder, {"invoice": F.col("invoice")},
+                        (F.max("invoice_date").alias("invoice_date"), F.sum("revenue").alias("revenue")))
+
+
 class RetailJob:
     """A job's batch log, and the lines its batches have set aside."""
 
@@ -168,7 +174,7 @@ class CustomerMetrics(RetailJob):
     """Per-customer latest purchase, distinct invoices and revenue, merged batch by batch."""
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.run_once(batch_id, lambda folder: merge_metrics(self.spark, self.log, clean_batch(batch, folder), folder))
+        self.log.run_once(batch_id, lambda folder: merge_metrics(self.spark, self.log, folded_invoices(batch, folder), folder))
 
     def result(self) -> DataFrame:
         return self.log.read_last("metrics", METRICS_SCHEMA).select(
