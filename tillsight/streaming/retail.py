@@ -221,7 +221,7 @@ class SecondPurchase(RetailJob):
         def write(folder: str) -> None:
             old = self.log.read_last("first_days", FIRST_DAYS_SCHEMA)
             known = old.select("customer_id", F.explode(F.array("first_date", "second_date")).alias("order_date"))
-            days = clean_batch(batch, folder).select("customer_id", F.to_date("invoice_date").alias("order_date"))
+            days = folded_batch(batch, folder, {"order_date": F.to_date("invoice_date")})
             every = known.filter(F.col("order_date").isNotNull()).unionByName(days).distinct()
             order = Window.partitionBy("customer_id").orderBy("order_date")
             two = every.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= 2)
