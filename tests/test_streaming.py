@@ -89,7 +89,7 @@ def test_files_that_land_together_are_one_batch(spark):
     assert handler.result().count() == 7
 
 
-@pytest.mark.parametrize(("job", "most"), [("metrics", 20), ("cohorts", 10), ("second_purchase", 10)])
+@pytest.mark.parametrize(("job", "most"), [("metrics", 20), ("cohorts", 10), ("second_purchase", 10), ("rfm", 20)])
 def test_streams_write_folded_lines_only(spark, monkeypatch, job, most):
     written, write = [], retail.written_table
 

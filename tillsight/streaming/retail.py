@@ -187,7 +187,7 @@ class RfmSegments(CustomerMetrics):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         def write(folder: str) -> None:
-            metrics = merge_metrics(self.spark, self.log, clean_batch(batch, folder), folder)
+            metrics = merge_metrics(self.spark, self.log, folded_invoices(batch, folder), folder)
             reported(score_customers(metrics)).write.parquet(f"{folder}/scored")
 
         self.log.run_once(batch_id, write)
